@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from niaga.operators import catalog, documents, finance, labels, picking
+from niaga.operators import analytics, catalog, documents, finance, labels, picking, quality
 from niaga.operators.documents import ReportPeriod
 from niaga.plans import sales_report as report
+from niaga.plans import shipping_labels as labels_plan
 from niaga.sources import label_requests
 from niaga.sources.tables import Tables
 
@@ -190,3 +191,129 @@ def sales_report(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_
 
 def sales_report_as_written(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     return report.sales_report_as_written(_t(spark, root), period)
+
+
+def shipping_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels_plan.shipping_labels(_t(spark, root))
+
+
+def bundle_shipping_labels(spark: SparkSession, root: str) -> DataFrame:
+    return labels_plan.bundle_shipping_labels(_t(spark, root))
+
+
+# Rollups -------------------------------------------------------------------
+
+def daily_net_sales_by_store_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.daily_net_sales_by_store_channel(t.salesorder_header, t.salesorder_detail)
+
+
+def monthly_gross_profit_by_store(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.monthly_gross_profit_by_store(t.salesorder_header, t.item_movement)
+
+
+def top_items_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.top_items_by_month(t.salesorder_header, t.salesorder_detail)
+
+
+def component_demand(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.component_demand(t.salesorder_header, t.salesorder_detail, t.item)
+
+
+def fulfilment_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.fulfilment_lead_times(t.salesorder_header, t.salesorder_status)
+
+
+def sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.sla_breaches(t.salesorder_header, t.salesorder_status)
+
+
+def warehouse_backlog(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.warehouse_backlog(t.salesorder_header, t.salesorder_status, cutoff)
+
+
+def cod_share_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cod_share_by_channel_month(_t(spark, root).salesorder_header)
+
+
+def cancellation_rate_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.cancellation_rate_by_channel_month(t.salesorder_header, t.channel_status, t.salesorder_status)
+
+
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.customer_order_summary(t.salesorder_header, t.salesorder_detail)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_t(spark, root).salesorder_header)
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.order_status_funnel(t.salesorder_header, t.salesorder_status)
+
+
+def shipping_cost_recovery(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.shipping_cost_recovery(_t(spark, root).salesorder_header)
+
+
+def marketplace_amount_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.marketplace_amount_gaps(_t(spark, root).salesorder_header)
+
+
+def stock_on_hand_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stock_on_hand_daily(_t(spark, root).item_movement)
+
+
+# Data quality --------------------------------------------------------------
+
+def duplicate_order_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_order_numbers(_t(spark, root).salesorder_header)
+
+
+def order_invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.order_invoice_reconciliation(t.salesorder_detail, t.invoice_detail)
+
+
+def invoice_cogs_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.invoice_cogs_coverage(t.invoice_detail, t.item_movement)
+
+
+def double_posted_movements(spark: SparkSession, root: str) -> DataFrame:
+    return quality.double_posted_movements(_t(spark, root).item_movement)
+
+
+def status_sequence_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_sequence_anomalies(_t(spark, root).salesorder_status)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(_t(spark, root))
+
+
+def unmapped_channel_statuses(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.unmapped_channel_statuses(t.salesorder_header, t.channel_status)
+
+
+def address_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.address_completeness(t.salesorder_header, t.contact)
+
+
+def late_status_events(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_status_events(_t(spark, root).salesorder_status)
+
+
+def validate_tenant_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_tenant_tables(spark, root)
