@@ -10,6 +10,7 @@ Parameters that a job needs (report period, warehouses, cut-off) default to
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,11 @@ from niaga.operators.documents import ReportPeriod
 from niaga.plans import sales_report as report
 from niaga.plans import shipping_labels as labels_plan
 from niaga.sources import label_requests
+from niaga.session import scratch_path
 from niaga.sources.tables import Tables
+from niaga.streaming import hourly as hourly_stream
+from niaga.streaming import milestones as milestones_stream
+from niaga.streaming import overlay as overlay_stream
 
 UTC = dt.timezone.utc
 
@@ -317,3 +322,43 @@ def late_status_events(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_tenant_tables(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_tenant_tables(spark, root)
+
+
+# Streams -------------------------------------------------------------------
+# Each runs its stream over everything available now, then returns the
+# table it keeps. State and tables live under the session's shared
+# checkpoint folder, in a place fixed by the job and the table root, so a
+# second run resumes from the checkpoint instead of starting over.
+
+def _stream_base(spark: SparkSession, name: str, root: str) -> str:
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return scratch_path(spark, "streams", f"{name}-{key}")
+
+
+def order_milestones_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_base(spark, "order_milestones", root)
+    milestones_stream.start_milestone_stream(spark, root, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return milestones_stream.milestone_table(spark, f"{base}/table")
+
+
+def status_events_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_base(spark, "status_events_hourly", root)
+    for q in hourly_stream.start_status_events_hourly(
+        spark, root, f"{base}/table", f"{base}/late", f"{base}/checkpoint"
+    ):
+        q.awaitTermination()
+    return hourly_stream.status_events_hourly_table(spark, f"{base}/table")
+
+
+def label_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_base(spark, "label_overlay", root)
+    overlay_stream.start_overlay_stream(
+        spark, root, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
+    ).awaitTermination()
+    return overlay_stream.overlay_table(spark, f"{base}/table")
+
+
+def paid_orders_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_base(spark, "paid_orders_hourly", root)
+    hourly_stream.start_paid_orders_hourly(spark, root, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return hourly_stream.paid_orders_hourly_table(spark, f"{base}/table")

@@ -60,8 +60,8 @@ def label_request_records(label_request: DataFrame) -> DataFrame:
     return decode_label_requests(label_request)[0]
 
 
-def latest_overlay(records: DataFrame) -> DataFrame:
-    """Per order, the record of its most recent request.
+def latest_records(records: DataFrame) -> DataFrame:
+    """Per order, its record from the most recent request (record_no kept).
 
     Ties on request time go to the larger request id, then the larger record
     number. One grouped aggregation of a struct led by the ordering fields,
@@ -76,10 +76,16 @@ def latest_overlay(records: DataFrame) -> DataFrame:
         .agg(F.max(ordered).alias("r"))
     )
     return latest.select(
-        "salesorder_id", "r.request_id", "r.requested_at", *[F.col(f"r.{c}").alias(c) for c in RECORD_TEXT_FIELDS]
+        "salesorder_id", "r.request_id", "r.requested_at", "r.record_no",
+        *[F.col(f"r.{c}").alias(c) for c in RECORD_TEXT_FIELDS],
     )
 
 
+def latest_overlay(records: DataFrame) -> DataFrame:
+    """Per order, the overlay of its most recent request, in the label reports' columns."""
+    return latest_records(records).select(*OVERLAY_COLUMNS)
+
+
 def label_overlay_latest(label_request: DataFrame) -> DataFrame:
     """Per order, the label overlay of its most recent request, as the labels print it."""
     return latest_overlay(label_request_records(label_request))
