@@ -8,100 +8,41 @@ the integer count of its 1e-4 units, held in ``decimal(38,0)``, where
 products are exact. A quotient is rounded once, half away from zero, with
 integer division. If a product ever overflows 38 digits, the ``try_``
 arithmetic yields NULL and callers fall back to Spark's decimal division.
+
+The helpers return SQL expression text over *column names*: callers first
+materialise the scaled integers as named columns, then combine them, so
+each expression stays small and is built with one call into the JVM.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-INT38 = "decimal(38,0)"
-
-
-def units(amount: Column, scale: int = 4) -> Column:
-    """The integer number of 10^-scale units in ``amount`` (exact for its scale)."""
-    return (amount * F.lit(10**scale)).cast(INT38)
+INT38 = "DECIMAL(38,0)"
 
 
-def mul(a: Column, b: Column) -> Column:
-    """Exact product of two scaled integers; NULL if it would overflow 38 digits."""
-    return F.try_multiply(a, b)
+def units_sql(amount: str, scale: int = 4) -> str:
+    """SQL for the integer number of 10^-scale units in a ``decimal(18,4)`` amount."""
+    return f"CAST(({amount}) * {10**scale} AS {INT38})"
 
 
-def add(a: Column, b: Column) -> Column:
-    return F.try_add(a, b)
+def div_half_away_sql(n: str, d: str) -> str:
+    """SQL for round(n / d), half away from zero, for integer columns; NULL when d is 0 or NULL.
 
-
-def sub(a: Column, b: Column) -> Column:
-    return F.try_subtract(a, b)
-
-
-def div_half_away(n: Column, d: Column) -> Column:
-    """round(n / d) half away from zero for integer columns; NULL when d is 0 or NULL.
-
-    Uses ``(2|n| + |d|) div (2|d|)`` with the sign restored, so nothing is
+    ``(2|n| + |d|) div (2|d|)`` with the sign restored, so nothing is
     rounded before the final step.
     """
-    an = F.abs(n)
-    ad = F.abs(d)
-    two = F.lit(2).cast(INT38)
-    q = F.call_function("div", add(mul(an, two), ad), mul(ad, two))
-    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(d != 0, (q * sign).cast(INT38))
+    two = f"CAST(2 AS {INT38})"
+    return (
+        f"CASE WHEN {d} <> 0 THEN CAST("
+        f"(try_add(try_multiply(abs({n}), {two}), abs({d})) div try_multiply(abs({d}), {two}))"
+        f" * (CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END) AS {INT38}) END"
+    )
 
 
-def from_units(n: Column, scale: int) -> Column:
-    """Turn an integer count of 10^-scale units back into ``decimal(38, scale)``.
+def from_units_sql(n: str, scale: int) -> str:
+    """SQL turning an integer count of 10^-scale units into ``decimal(38, scale)``.
 
     Exact for scales up to 6, the least scale Spark keeps in a product.
     """
     if scale > 6:
         raise ValueError("from_units keeps at most 6 decimal places exactly")
-    step = F.lit(Decimal(1).scaleb(-scale))
-    return (n * step).cast(f"decimal(38,{scale})")
-
-
-def prorate(charge: Column, gross_units: Column, total_units: Column) -> Column:
-    """``charge * gross / total`` rounded half away from zero to 4 places.
-
-    ``charge`` is a ``decimal(18,4)`` amount (NULL counts as 0); ``gross_units``
-    and ``total_units`` are the line's and the document's gross as integers
-    of the same unit. NULL when the line's gross is NULL or the total is 0 or
-    NULL. Result type ``decimal(38,4)``.
-    """
-    c = units(F.coalesce(charge, F.lit(0)))  # 1e-4 units; c * g / G stays in 1e-4 units
-    exact = from_units(div_half_away(mul(c, gross_units), total_units), 4)
-    approx = F.round(
-        F.try_multiply(F.coalesce(charge, F.lit(0)), F.try_divide(gross_units, total_units)), 4
-    ).cast("decimal(38,4)")
-    return F.when(
-        gross_units.isNotNull() & total_units.isNotNull() & (total_units != 0),
-        F.coalesce(exact, approx),
-    )
-
-
-def plus_prorated(base8: Column, charge4: Column, gross8: Column, total8: Column) -> Column:
-    """``base + charge * gross / total`` rounded once, half away from zero, to 2 places.
-
-    ``base8`` is an amount in 1e-8 units, ``charge4`` a charge in 1e-4 units,
-    ``gross8`` and ``total8`` the line's and document's gross in 1e-8 units.
-    The sum is put over the one denominator ``total`` so that nothing is
-    rounded before the end. NULL when any input is NULL or the total is 0.
-    Result type ``decimal(38,2)``.
-    """
-    scale_up = F.lit(10**4).cast(INT38)
-    to_cents = F.lit(10**6).cast(INT38)
-    num = add(mul(base8, total8), mul(mul(charge4, scale_up), gross8))
-    den = mul(total8, to_cents)
-    exact = from_units(div_half_away(num, den), 2)
-    approx = F.round(
-        F.try_add(
-            F.try_divide(base8, F.lit(10**8)),
-            F.try_multiply(F.try_divide(charge4, F.lit(10**4)), F.try_divide(gross8, total8)),
-        ),
-        2,
-    ).cast("decimal(38,2)")
-    ok = base8.isNotNull() & charge4.isNotNull() & gross8.isNotNull() & total8.isNotNull() & (total8 != 0)
-    return F.when(ok, F.coalesce(exact, approx))
+    return f"CAST({n} * CAST(1E-{scale} AS DECIMAL({scale},{scale})) AS DECIMAL(38,{scale}))"

@@ -10,7 +10,7 @@ that share a number share one total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from niaga.functions import exact
@@ -55,22 +55,6 @@ def line_average_cost(detail: DataFrame, item: DataFrame) -> DataFrame:
     )
 
 
-def gross_units(price: str = "price", qty: str = "qty_in_base"):
-    """A line's gross (price x quantity) as an integer count of 1e-8 units."""
-    return exact.mul(exact.units(F.col(price)), exact.units(F.col(qty)))
-
-
-def document_gross_totals(lines: DataFrame, doc_key: str) -> DataFrame:
-    """Total gross per document number, in 1e-8 units, from lines carrying ``_gross8``.
-
-    A grouped sum with partial aggregation, then joined back, rather than a
-    window over the document: a document holding a large share of the lines
-    then costs one aggregation, and the join is split by adaptive execution
-    if it is skewed.
-    """
-    return lines.groupBy(doc_key).agg(F.sum("_gross8").alias("_total8"))
-
-
 def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
     """Add rounded line amounts, prorated charges and net sales.
 
@@ -78,36 +62,64 @@ def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
     ``tax_amount`` and the header charges, one row per (possibly expanded)
     line. Adds ``unit_price``, ``qty``, ``discount``, ``tax`` and
     ``line_total`` (whole numbers), the four shown charges prorated to four
-    places, and ``net_sales`` rounded once to two places. Rounding is half
-    away from zero.
+    places (``<charge>_share``), and ``net_sales`` rounded once to two
+    places. Rounding is half away from zero.
+
+    Work is in scaled integers: gross ``g`` and the document total ``t`` in
+    1e-8 units, charges in 1e-4 units. A charge's share is ``c * g / t``;
+    net sales in cents are ``(b * t + k * 1e4 * g) / (t * 1e6)`` with ``b``
+    the line's gross less discount plus tax (1e-8 units) and ``k`` the net
+    of the charges (1e-4 units), so each is one rounding of one quotient.
+
+    The document total is a window sum over the document number: one
+    shuffle of the lines, which later joins on the same number reuse. A
+    document's lines are few, so the window partition is small.
     """
-    with_gross = lines.withColumn("_gross8", gross_units())
-    totals = document_gross_totals(with_gross, doc_key).withColumnRenamed(doc_key, "_doc")
-    joined = with_gross.join(totals, with_gross[doc_key].eqNullSafe(totals["_doc"]), "left").drop("_doc")
-
-    g8 = F.col("_gross8")
-    t8 = F.col("_total8")
-    charges4 = exact.units(
-        sum((F.coalesce(F.col(c), F.lit(0)) for c in ADDED_CHARGES), F.lit(0))
-        - sum((F.coalesce(F.col(c), F.lit(0)) for c in SUBTRACTED_CHARGES), F.lit(0))
+    charges = {c: f"_c_{c}" for c in SHOWN_CHARGES}
+    added = " + ".join(f"coalesce({c}, 0)" for c in ADDED_CHARGES)
+    subtracted = " - ".join(f"coalesce({c}, 0)" for c in SUBTRACTED_CHARGES)
+    scaled = lines.selectExpr(
+        "*",
+        f"try_multiply({exact.units_sql('price')}, {exact.units_sql('qty_in_base')}) AS _g8",
+        *[f"{exact.units_sql(f'coalesce({c}, 0)')} AS {name}" for c, name in charges.items()],
+        f"{exact.units_sql(f'{added} - {subtracted}')} AS _k4",
+        f"{exact.units_sql('disc_amount', 8)} AS _d8",
+        f"{exact.units_sql('tax_amount', 8)} AS _x8",
     )
-    base8 = exact.add(exact.sub(g8, exact.units(F.col("disc_amount"), 8)), exact.units(F.col("tax_amount"), 8))
-    gross = F.col("price") * F.col("qty_in_base")
-
-    def whole(c):
-        return F.round(c, 0).cast("decimal(38,0)")
-
-    out = joined.select(
+    joined = scaled.withColumn("_t8", F.sum("_g8").over(Window.partitionBy(doc_key)))
+    with_num = joined.selectExpr(
+        "*",
+        *[f"try_multiply({name}, _g8) AS _n{name}" for name in charges.values()],
+        "try_add(try_multiply(try_add(try_subtract(_g8, _d8), _x8), _t8), "
+        "try_multiply(try_multiply(_k4, CAST(10000 AS DECIMAL(38,0))), _g8)) AS _n_net",
+        "try_multiply(_t8, CAST(1000000 AS DECIMAL(38,0))) AS _d_net",
+    )
+    valid = "_g8 IS NOT NULL AND _t8 IS NOT NULL AND _t8 <> 0"
+    gross = "price * qty_in_base"
+
+    def share(c: str, name: str) -> str:
+        exact_share = exact.from_units_sql(exact.div_half_away_sql(f"_n{name}", "_t8"), 4)
+        approx = f"CAST(round(try_multiply(coalesce({c}, 0), try_divide(_g8, _t8)), 4) AS DECIMAL(38,4))"
+        return f"CASE WHEN {valid} THEN coalesce({exact_share}, {approx}) END AS {c}_share"
+
+    net_ok = f"{valid} AND disc_amount IS NOT NULL AND tax_amount IS NOT NULL"
+    net_exact = exact.from_units_sql(exact.div_half_away_sql("_n_net", "_d_net"), 2)
+    net_approx = (
+        f"CAST(round(try_add({gross} - disc_amount + tax_amount, "
+        f"try_multiply(try_divide(_k4, 10000), try_divide(_g8, _t8))), 2) AS DECIMAL(38,2))"
+    )
+    out = with_num.selectExpr(
         "*",
-        whole(F.coalesce(F.col("price"), F.lit(0))).alias("unit_price"),
-        whole(F.coalesce(F.col("qty_in_base"), F.lit(0))).alias("qty"),
-        whole(F.coalesce(F.col("disc_amount"), F.lit(0))).alias("discount"),
-        whole(F.coalesce(F.col("tax_amount"), F.lit(0))).alias("tax"),
-        whole(gross - F.coalesce(F.col("disc_amount"), F.lit(0))).alias("line_total"),
-        *[exact.prorate(F.col(c), g8, t8).alias(f"{c}_share") for c in SHOWN_CHARGES],
-        exact.plus_prorated(base8, charges4, g8, t8).alias("net_sales"),
+        "CAST(round(coalesce(price, 0), 0) AS DECIMAL(38,0)) AS unit_price",
+        "CAST(round(coalesce(qty_in_base, 0), 0) AS DECIMAL(38,0)) AS qty",
+        "CAST(round(coalesce(disc_amount, 0), 0) AS DECIMAL(38,0)) AS discount",
+        "CAST(round(coalesce(tax_amount, 0), 0) AS DECIMAL(38,0)) AS tax",
+        f"CAST(round({gross} - coalesce(disc_amount, 0), 0) AS DECIMAL(38,0)) AS line_total",
+        *[share(c, name) for c, name in charges.items()],
+        f"CASE WHEN {net_ok} THEN coalesce({net_exact}, {net_approx}) END AS net_sales",
     )
-    return out.drop("_gross8", "_total8")
+    scratch = ["_g8", "_t8", "_k4", "_d8", "_x8", "_n_net", "_d_net", *charges.values(), *[f"_n{n}" for n in charges.values()]]
+    return out.drop(*scratch)
 
 
 def gross_profit(sub_total="sub_total", total_disc="total_disc", add_disc="add_disc", add_fee="add_fee", cogs="cogs"):

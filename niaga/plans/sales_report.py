@@ -48,14 +48,17 @@ HEADER_MONEY = ["sub_total", "total_disc", "add_disc", "add_fee", "service_fee",
 MILESTONES_SHOWN = ["finish_pack_at", "paid_at", "rts_at", "start_pick_at"]
 
 
-def _items(item: DataFrame) -> DataFrame:
-    return item.select(
+def _catalogue_rows(item: DataFrame) -> DataFrame:
+    """Per item, one row per bundle component (or one row with NULL component columns).
+
+    Built from the item catalogue alone, so the fan-out of bundle lines is a
+    single join of the lines against this table.
+    """
+    items = item.select(
         "item_id", "item_code", "item_name", "is_bundle", variant_label(F.col("variation_values")).alias("variant")
     )
-
-
-def _components(item: DataFrame) -> DataFrame:
-    return bundle_components(item).select("item_id", "item_code_bundle", "item_name_bundle")
+    comps = bundle_components(item).select("item_id", "item_code_bundle", "item_name_bundle")
+    return items.join(comps, "item_id", "left")
 
 
 def _doc_cogs(item_movement: DataFrame, doc_numbers: DataFrame) -> DataFrame:
@@ -74,15 +77,16 @@ def _contacts(contact: DataFrame) -> DataFrame:
     )
 
 
-def _finish(lines: DataFrame, t: Tables) -> DataFrame:
+def _finish(lines: DataFrame, docs: DataFrame, t: Tables) -> DataFrame:
     """Shared tail of both branches: amounts, cost of goods, dimensions, column order.
 
     ``lines`` has one row per expanded line with ``doc_no`` and the
-    header columns; milestone columns are already present.
+    header columns; milestone columns are already present. ``docs`` are
+    the selected document headers, used to narrow the ledger before its
+    aggregation.
     """
     amounts = with_line_amounts(lines, "doc_no")
-    doc_numbers = lines.select("doc_no")
-    with_cogs = amounts.join(_doc_cogs(t.item_movement, doc_numbers), "doc_no", "left")
+    with_cogs = amounts.join(_doc_cogs(t.item_movement, docs.select("doc_no")), "doc_no", "left")
     stores = t.store.select("store_id", "store_name")
     with_dims = (
         with_cogs.join(stores, "store_id", "left")
@@ -152,12 +156,11 @@ def _order_lines(t: Tables, period: ReportPeriod, repeat_per_invoice: bool = Fal
     )
     lines = (
         detail.join(orders, "salesorder_id")
-        .join(_items(t.item), "item_id")
-        .join(_components(t.item), "item_id", "left")
+        .join(_catalogue_rows(t.item), "item_id")
         .join(milestones, "salesorder_id", "left")
         .withColumn("doc_kind", F.lit("order"))
     )
-    return lines
+    return lines, orders
 
 
 def _repeat_per_invoice(orders: DataFrame, invoice_header: DataFrame) -> DataFrame:
@@ -193,8 +196,7 @@ def _invoice_lines(t: Tables, period: ReportPeriod, milestones_by_invoice_id: bo
     )
     lines = (
         detail.join(invoices, "invoice_id")
-        .join(_items(t.item), "item_id")
-        .join(_components(t.item), "item_id", "left")
+        .join(_catalogue_rows(t.item), "item_id")
         .withColumn("doc_kind", F.lit("invoice"))
     )
     if milestones_by_invoice_id:
@@ -202,20 +204,19 @@ def _invoice_lines(t: Tables, period: ReportPeriod, milestones_by_invoice_id: bo
             invoices.select(F.col("invoice_id").alias("salesorder_id")), "salesorder_id", "left_semi"
         )
         ms = status_milestones(status).select(F.col("salesorder_id").alias("invoice_id"), *MILESTONES_SHOWN)
-        return lines.join(ms, "invoice_id", "left")
-    for c in MILESTONES_SHOWN:
-        lines = lines.withColumn(c, F.lit(None).cast("timestamp"))
-    return lines
+        return lines.join(ms, "invoice_id", "left"), invoices
+    lines = lines.select("*", *[F.lit(None).cast("timestamp").alias(c) for c in MILESTONES_SHOWN])
+    return lines, invoices
 
 
 def order_sales_lines(t: Tables, period: ReportPeriod) -> DataFrame:
     """Sales lines of the period's paid, uncancelled orders, bundles expanded."""
-    return _finish(_order_lines(t, period), t)
+    return _finish(*_order_lines(t, period), t)
 
 
 def invoice_sales_lines(t: Tables, period: ReportPeriod) -> DataFrame:
     """Sales lines of the period's direct invoices, in the same shape as the order lines."""
-    return _finish(_invoice_lines(t, period), t)
+    return _finish(*_invoice_lines(t, period), t)
 
 
 def sales_report(t: Tables, period: ReportPeriod) -> DataFrame:
@@ -244,8 +245,8 @@ def sales_report_as_written(t: Tables, period: ReportPeriod) -> DataFrame:
     so their bundle flag, component and item columns land under the order
     branch's item columns.
     """
-    orders = _finish(_order_lines(t, period, repeat_per_invoice=True), t)
-    invoices = _finish(_invoice_lines(t, period, milestones_by_invoice_id=True), t)
+    orders = _finish(*_order_lines(t, period, repeat_per_invoice=True), t)
+    invoices = _finish(*_invoice_lines(t, period, milestones_by_invoice_id=True), t)
     swapped = invoices.select(
         *[F.col(_AS_WRITTEN_INVOICE_SWAP.get(c, c)).alias(c) for c in REPORT_COLUMNS]
     )
