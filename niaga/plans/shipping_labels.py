@@ -30,14 +30,13 @@ from niaga.operators.documents import channel_names
 from niaga.operators.labels import (
     BUNDLE,
     STANDARD,
-    contact_fallback_parts,
     label_buyer_shipping,
     label_marketplace_amount,
     label_total,
     overlay_district_code,
     printable_address,
 )
-from niaga.operators.picking import order_picklists, pick_bins, picklist_headers
+from niaga.operators.picking import picklist_headers
 from niaga.sources.label_requests import label_overlay_latest
 from niaga.sources.tables import Tables
 
@@ -96,14 +95,20 @@ def _cod_flag(extra_info):
 
 def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
     """Order lines of the batch with every field a label prints, before rollup."""
-    batch = overlay.select("salesorder_id")
-    header = t.salesorder_header.join(batch, "salesorder_id", "left_semi")
-    detail = t.salesorder_detail.join(batch, "salesorder_id", "left_semi").select(
+    ov = overlay.select(
+        "salesorder_id", "city_code", F.col("district_code").alias("ov_district_code"), "shipping_service",
+        F.col(logo_field).alias("logo_shipper"), F.col("masked_customer_name").alias("customer_name"),
+        F.col("masked_customer_phone").alias("phone"),
+    )
+    # The batch is the set of orders with an overlay: one inner join both
+    # restricts the headers to it and attaches the overlay.
+    header = t.salesorder_header.drop("customer_name").join(ov, "salesorder_id")
+    detail = t.salesorder_detail.select(
         "salesorder_detail_id", "salesorder_id", "item_id", "qty_in_base", "shipper", "tracking_no", "ticket_no"
     )
-    with_address = contact_fallback_parts(header, t.contact)
     contacts = t.contact.select(
-        F.col("contact_id").alias("_cid"), "is_dropshipper", F.col("contact_name").alias("contact_name")
+        F.col("contact_id").alias("_cid"), "is_dropshipper", "contact_name",
+        "s_address", "s_area", "s_city", "s_province", "s_post_code",
     )
     stores = t.store.select(
         F.col("store_id").alias("_sid"),
@@ -118,18 +123,19 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
         F.coalesce("package_weight", "group_package_weight").alias("unit_weight"),
         text.variant_label(F.col("variation_values")).alias("variant"),
     )
-    ov = overlay.select(
-        "salesorder_id", "city_code", F.col("district_code").alias("ov_district_code"), "shipping_service",
-        F.col(logo_field).alias("logo_shipper"), F.col("masked_customer_name").alias("customer_name"),
-        F.col("masked_customer_phone").alias("phone"),
+    with_contact = header.join(contacts, header["contact_id"] == contacts["_cid"], "left").select(
+        "*",
+        F.coalesce("shipping_address", "s_address").alias("street"),
+        F.coalesce("shipping_area", "s_area").alias("area"),
+        F.coalesce("shipping_city", "s_city").alias("city"),
+        F.coalesce("shipping_province", "s_province").alias("province"),
+        F.coalesce("shipping_post_code", "s_post_code").alias("post_code"),
+        F.col("shipping_country").alias("country"),
     )
-    h = with_address.drop("customer_name")
     joined = (
-        detail.join(h, "salesorder_id")
+        detail.join(with_contact, "salesorder_id")
         .join(items, "item_id")
-        .join(stores, h["store_id"] == stores["_sid"], "left")
-        .join(contacts, h["contact_id"] == contacts["_cid"], "left")
-        .join(ov, "salesorder_id", "left")
+        .join(stores, F.col("store_id") == stores["_sid"], "left")
         .join(channel_names(t.channel_status).withColumnRenamed("channel_name", "source_name"), "source", "left")
     )
     return joined.select(
@@ -194,12 +200,19 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
     )
 
 
+def line_picks(picklist_detail: DataFrame) -> DataFrame:
+    """Per order line and picklist: the picklist's number and date and the greatest bin code."""
+    return picklist_detail.groupBy("salesorder_detail_id", "picklist_id").agg(
+        F.max("picklist_no").alias("picklist_no"),
+        F.max("picklist_created_date").alias("pick_date"),
+        F.max("bin_final_code").alias("bin_final_code"),
+    ).drop("picklist_id")
+
+
 def standard_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     """Standard label lines (one per rolled-up line and picklist), numbered and sorted."""
     lines = _label_lines(t, overlay, "logo_delivery")
-    batch_detail = t.salesorder_detail.join(overlay.select("salesorder_id"), "salesorder_id", "left_semi")
-    picks = pick_bins(t.picklist_detail.join(batch_detail.select("salesorder_detail_id"), "salesorder_detail_id", "left_semi"),
-                      batch_detail).select("salesorder_detail_id", "picklist_no", "pick_date", "bin_final_code")
+    picks = line_picks(t.picklist_detail)
     picked = lines.join(picks, "salesorder_detail_id", "left")
     derived = picked.select(
         "*",
@@ -225,11 +238,12 @@ def standard_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
 def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     """Bundle label lines: rolled up per picklist of the order, numbered, expanded by components."""
     lines = _label_lines(t, overlay, "logo_dropoff")
-    batch_detail = t.salesorder_detail.join(overlay.select("salesorder_id"), "salesorder_id", "left_semi")
-    per_order = order_picklists(
-        t.picklist_detail.join(batch_detail.select("salesorder_detail_id"), "salesorder_detail_id", "left_semi"),
-        batch_detail,
-    ).select("salesorder_id", "picklist_id")
+    known = t.salesorder_detail.select("salesorder_detail_id")
+    per_order = (
+        t.picklist_detail.join(known, "salesorder_detail_id", "left_semi")
+        .select("salesorder_id", "picklist_id")
+        .distinct()
+    )
     headers = picklist_headers(t.picklist_detail)
     numbers = headers.select("picklist_id", "picklist_no")
     picked_dates = headers.select(F.col("picklist_id").alias("picked_in"), F.col("picklist_created_date").alias("pick_date"))
