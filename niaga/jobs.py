@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from niaga.operators import analytics, catalog, documents, finance, labels, picking, quality
+from niaga.operators import analytics, approx, catalog, documents, finance, labels, mining, models, picking, quality
 from niaga.operators.documents import ReportPeriod
 from niaga.plans import sales_report as report
 from niaga.plans import shipping_labels as labels_plan
@@ -362,3 +362,36 @@ def paid_orders_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     base = _stream_base(spark, "paid_orders_hourly", root)
     hourly_stream.start_paid_orders_hourly(spark, root, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return hourly_stream.paid_orders_hourly_table(spark, f"{base}/table")
+
+
+# Sketches, mining and models ----------------------------------------------
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_store_month(_t(spark, root).salesorder_header)
+
+
+def approx_lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return approx.approx_lead_time_percentiles(t.salesorder_header, t.salesorder_status)
+
+
+def frequent_item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return mining.frequent_item_pairs(_t(spark, root).salesorder_detail)
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return mining.customer_identity_clusters(_t(spark, root).contact)
+
+
+def stratified_order_sample(spark: SparkSession, root: str) -> DataFrame:
+    return mining.stratified_order_sample(_t(spark, root).salesorder_header)
+
+
+def cancellation_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.cancellation_risk_model(t.salesorder_header, t.salesorder_detail, t.channel_status, t.salesorder_status)
+
+
+def item_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return models.item_demand_forecast(t.salesorder_header, t.salesorder_detail)
