@@ -198,6 +198,16 @@ def sales_report_as_written(spark: SparkSession, root: str, period: ReportPeriod
     return report.sales_report_as_written(_t(spark, root), period)
 
 
+def sales_report_monthly_summary(
+    spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    return report.sales_report_monthly_summary(_t(spark, root), period)
+
+
+def label_batch_workload(spark: SparkSession, root: str) -> DataFrame:
+    return labels_plan.label_batch_workload(_t(spark, root))
+
+
 def shipping_labels(spark: SparkSession, root: str) -> DataFrame:
     return labels_plan.shipping_labels(_t(spark, root))
 

@@ -251,3 +251,31 @@ def sales_report_as_written(t: Tables, period: ReportPeriod) -> DataFrame:
         *[F.col(_AS_WRITTEN_INVOICE_SWAP.get(c, c)).alias(c) for c in REPORT_COLUMNS]
     )
     return orders.union(swapped)
+
+
+def sales_report_monthly_summary(t: Tables, period: ReportPeriod) -> DataFrame:
+    """Per month, store, channel and branch: lines, documents and money from the sales report.
+
+    Line amounts (net sales, line totals, prorated charges) add up over
+    lines. Cost of goods and gross profit belong to a document and repeat
+    on its lines, so lines are first reduced to one row per document
+    (number, and the header values that distinguish two headers sharing a
+    number), and those are then summed once each.
+    """
+    rows = sales_report(t, period).withColumn("month", F.trunc(F.to_date("order_date"), "month"))
+    keys = ["month", "store_name", "channel_name", "doc_kind"]
+    per_doc = rows.groupBy(*keys, "order_no", "sub_total", "gross_profit", "cogs").agg(
+        F.count("*").alias("lines"),
+        F.sum("net_sales").alias("net_sales"),
+        F.sum("line_total").alias("line_total"),
+        F.sum("shipping_cost").alias("shipping_cost"),
+    )
+    return per_doc.groupBy(*keys).agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("order_no").alias("documents"),
+        F.sum("net_sales").cast("decimal(38,2)").alias("net_sales"),
+        F.sum("line_total").cast("decimal(38,0)").alias("line_total"),
+        F.sum("shipping_cost").cast("decimal(38,4)").alias("shipping_cost"),
+        F.sum("cogs").cast("decimal(38,2)").alias("cogs"),
+        F.sum("gross_profit").cast("decimal(38,4)").alias("gross_profit"),
+    )

@@ -37,7 +37,7 @@ from niaga.operators.labels import (
     printable_address,
 )
 from niaga.operators.picking import picklist_headers
-from niaga.sources.label_requests import label_overlay_latest
+from niaga.sources.label_requests import label_overlay_latest, label_request_records
 from niaga.sources.tables import Tables
 
 STANDARD_COLUMNS = [
@@ -308,3 +308,35 @@ def shipping_labels(t: Tables) -> DataFrame:
 def bundle_shipping_labels(t: Tables) -> DataFrame:
     """Bundle label lines for every order named in label requests."""
     return bundle_label_lines(t, label_overlay_latest(t.label_request))
+
+
+def label_batch_workload(t: Tables) -> DataFrame:
+    """Per label request: orders named, known orders, lines, units, shipping weight, bins and picklists.
+
+    Sizes a warehouse wave before printing: each order named in the
+    request's payload (once, however often it is named) is matched to its
+    lines, their weights and the bins and picklists they were picked from.
+    Line measures and pick counts are two grouped aggregations joined on
+    the request, so a line on several picklists is not counted twice.
+    """
+    records = label_request_records(t.label_request).where(F.col("salesorder_id").isNotNull()).select(
+        "request_id", "requested_at", "salesorder_id"
+    ).distinct()
+    items = t.item.select("item_id", F.coalesce("package_weight", "group_package_weight").alias("unit_weight"))
+    lines = t.salesorder_detail.select("salesorder_detail_id", "salesorder_id", "item_id", "qty_in_base")
+    requested_lines = records.join(lines, "salesorder_id", "left")
+    measures = requested_lines.join(items, "item_id", "left").groupBy("request_id", "requested_at").agg(
+        F.count_distinct("salesorder_id").alias("orders"),
+        F.count_distinct(F.when(F.col("salesorder_detail_id").isNotNull(), F.col("salesorder_id"))).alias("known_orders"),
+        F.count("salesorder_detail_id").alias("lines"),
+        F.sum("qty_in_base").cast("decimal(38,4)").alias("units"),
+        F.sum(F.col("unit_weight") * F.col("qty_in_base")).cast("decimal(38,8)").alias("weight"),
+    )
+    picks = t.picklist_detail.select("salesorder_detail_id", "picklist_id", "bin_final_code")
+    pick_counts = requested_lines.join(picks, "salesorder_detail_id").groupBy("request_id").agg(
+        F.count_distinct("bin_final_code").alias("bins"), F.count_distinct("picklist_id").alias("picklists")
+    )
+    return measures.join(pick_counts, "request_id", "left").select(
+        "request_id", "requested_at", "orders", "known_orders", "lines", "units", "weight",
+        F.coalesce("bins", F.lit(0)).alias("bins"), F.coalesce("picklists", F.lit(0)).alias("picklists"),
+    )
