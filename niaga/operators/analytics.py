@@ -89,19 +89,34 @@ def monthly_gross_profit_by_store(header: DataFrame, item_movement: DataFrame) -
     )
 
 
+# Hash buckets of items ranked separately before the final per-month ranking.
+TOP_K_BUCKETS = 64
+
+
 def top_items_by_month(header: DataFrame, detail: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items with the highest net sales per month (paid, active orders).
 
-    Lines are first reduced to one row per (month, item); the ranking
-    window then runs over at most one row per catalogue item per month.
+    Lines are first reduced to one row per (month, item), then ranked in
+    two phases (per item bucket, then per month).
     """
     lines = paid_active(order_lines_with_net_sales(header, detail))
     per_item = lines.groupBy(month_of(F.col("transaction_date")).alias("month"), "item_id").agg(
         F.sum("net_sales").cast("decimal(38,2)").alias("net_sales"),
         F.sum("qty_in_base").cast("decimal(38,4)").alias("units"),
     )
-    w = Window.partitionBy("month").orderBy(F.col("net_sales").desc_nulls_last(), F.col("item_id").asc())
-    ranked = per_item.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("net_sales").desc_nulls_last(), F.col("item_id").asc()]
+    # Two-phase top-k: the best k of each hash bucket of items first, then
+    # the best k of those per month, so no task ranks a month's whole
+    # catalogue. The order is total, so the global top k survive phase one.
+    bucket = F.pmod(F.xxhash64("item_id"), F.lit(TOP_K_BUCKETS))
+    first = Window.partitionBy("month", "_bucket").orderBy(*order)
+    shortlist = (
+        per_item.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    ranked = shortlist.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)).cast("int"))
     return ranked.where(F.col("rank") <= k).select("month", "rank", "item_id", "net_sales", "units")
 
 

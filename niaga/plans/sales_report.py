@@ -67,6 +67,21 @@ def _doc_cogs(item_movement: DataFrame, doc_numbers: DataFrame) -> DataFrame:
     return cogs_by_transaction(postings).withColumnRenamed("trx_no", "doc_no")
 
 
+def _with_dimensions(docs: DataFrame, t: Tables) -> DataFrame:
+    """Add store name, channel name and the customer's contact details to document headers.
+
+    Joined per document rather than per line: headers are fewer and
+    narrower than their lines, so the shuffle for the customer join is
+    smaller, and the hot guest contact is split by adaptive execution.
+    """
+    stores = t.store.select("store_id", "store_name")
+    return (
+        docs.join(stores, "store_id", "left")
+        .join(channel_names(t.channel_status), "source", "left")
+        .join(_contacts(t.contact), "contact_id", "left")
+    )
+
+
 def _contacts(contact: DataFrame) -> DataFrame:
     return contact.select(
         "contact_id",
@@ -80,19 +95,13 @@ def _contacts(contact: DataFrame) -> DataFrame:
 def _finish(lines: DataFrame, docs: DataFrame, t: Tables) -> DataFrame:
     """Shared tail of both branches: amounts, cost of goods, dimensions, column order.
 
-    ``lines`` has one row per expanded line with ``doc_no`` and the
-    header columns; milestone columns are already present. ``docs`` are
-    the selected document headers, used to narrow the ledger before its
-    aggregation.
+    ``lines`` has one row per expanded line with ``doc_no``, the header
+    columns and the document's store, channel and customer details;
+    milestone columns are already present. ``docs`` are the selected
+    document headers, used to narrow the ledger before its aggregation.
     """
     amounts = with_line_amounts(lines, "doc_no")
-    with_cogs = amounts.join(_doc_cogs(t.item_movement, docs.select("doc_no")), "doc_no", "left")
-    stores = t.store.select("store_id", "store_name")
-    with_dims = (
-        with_cogs.join(stores, "store_id", "left")
-        .join(channel_names(t.channel_status), "source", "left")
-        .join(_contacts(t.contact), "contact_id", "left")
-    )
+    with_dims = amounts.join(_doc_cogs(t.item_movement, docs.select("doc_no")), "doc_no", "left")
     return with_dims.select(
         "doc_kind",
         "doc_line_id",
@@ -144,6 +153,8 @@ def _order_lines(t: Tables, period: ReportPeriod, repeat_per_invoice: bool = Fal
     if repeat_per_invoice:
         orders = _repeat_per_invoice(orders, t.invoice_header)
     status = t.salesorder_status.join(orders.select("salesorder_id"), "salesorder_id", "left_semi")
+    docs = orders
+    orders = _with_dimensions(orders, t)
     milestones = status_milestones(status).select("salesorder_id", *MILESTONES_SHOWN)
     detail = t.salesorder_detail.select(
         F.col("salesorder_detail_id").alias("doc_line_id"),
@@ -160,7 +171,7 @@ def _order_lines(t: Tables, period: ReportPeriod, repeat_per_invoice: bool = Fal
         .join(milestones, "salesorder_id", "left")
         .withColumn("doc_kind", F.lit("order"))
     )
-    return lines, orders
+    return lines, docs
 
 
 def _repeat_per_invoice(orders: DataFrame, invoice_header: DataFrame) -> DataFrame:
@@ -195,7 +206,7 @@ def _invoice_lines(t: Tables, period: ReportPeriod, milestones_by_invoice_id: bo
         "tax_amount",
     )
     lines = (
-        detail.join(invoices, "invoice_id")
+        detail.join(_with_dimensions(invoices, t), "invoice_id")
         .join(_catalogue_rows(t.item), "item_id")
         .withColumn("doc_kind", F.lit("invoice"))
     )
