@@ -66,10 +66,15 @@ def status_milestones(status: DataFrame, codes: dict[str, str] | None = None) ->
 
 
 def channel_statuses(channel_status: DataFrame) -> DataFrame:
-    """The mapping table, one row per (source, channel_status)."""
-    return channel_status.select(
-        "source", "channel_status", "status", "internal_status"
-    ).dropDuplicates(["source", "channel_status"])
+    """The mapping table, one row per (source, channel_status).
+
+    Copies of a mapping row collapse to one; should two rows for the same
+    key ever differ, the least values win, so the result never depends on
+    which task read which copy.
+    """
+    return channel_status.groupBy("source", "channel_status").agg(
+        F.min("status").alias("status"), F.min("internal_status").alias("internal_status")
+    )
 
 
 def channel_names(channel_status: DataFrame) -> DataFrame:
