@@ -6,7 +6,8 @@
 period given; ``validate_tenant_tables`` appends to a validation table;
 ``label_request_records`` also writes undecodable payloads to
 ``<out>_quarantine``; ``order_status_milestones`` is written keyed by
-order. Other jobs overwrite ``--out`` with Parquet.
+order. Other jobs write ``--out`` as Parquet. An existing ``--out`` is only
+replaced with ``--mode overwrite``.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet datasets")
     parser.add_argument("--out", required=True, help="where to write the result")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
+    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "append"],
+                        help="what to do when --out exists (the sales report always replaces its period only)")
     parser.add_argument("--date-from", type=_instant, default=jobs.DEFAULT_PERIOD.date_from)
     parser.add_argument("--date-to", type=_instant, default=jobs.DEFAULT_PERIOD.date_to)
     parser.add_argument("--locations", default=",".join(map(str, jobs.DEFAULT_PERIOD.location_ids)))
@@ -60,13 +63,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "validate_tenant_tables":
         sinks.write_validation(result, args.out)
     elif args.job == "order_status_milestones":
-        sinks.write_milestone_table(result, args.out)
+        sinks.write_milestone_table(result, args.out, mode=args.mode)
     elif args.job == "label_request_records":
         records, quarantine = decode_label_requests(Tables.at(spark, args.root).label_request)
-        records.write.mode("overwrite").parquet(args.out)
+        records.write.mode(args.mode).parquet(args.out)
         sinks.write_quarantine(quarantine, f"{args.out}_quarantine")
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode(args.mode).parquet(args.out)
     spark.stop()
 
 

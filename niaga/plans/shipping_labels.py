@@ -132,71 +132,75 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
         F.coalesce("shipping_post_code", "s_post_code").alias("post_code"),
         F.col("shipping_country").alias("country"),
     )
-    joined = (
-        detail.join(with_contact, "salesorder_id")
-        .join(items, "item_id")
-        .join(stores, F.col("store_id") == stores["_sid"], "left")
+    # Fields that depend on the order only are derived once per order,
+    # before the lines fan out.
+    orders = (
+        with_contact.join(stores, F.col("store_id") == stores["_sid"], "left")
         .join(channel_names(t.channel_status).withColumnRenamed("channel_name", "source_name"), "source", "left")
+        .select(
+            "salesorder_id",
+            text.order_number(F.col("salesorder_no")).alias("order_no"),
+            "customer_name",
+            "phone",
+            printable_address(F.col("source")).alias("full_address"),
+            "transaction_date",
+            F.col("label_store_id").alias("store_id"),
+            "store_name",
+            "logo_shipper",
+            "tracking_number",
+            "source",
+            "username",
+            "created_date",
+            "shipping_cost",
+            "insurance_cost",
+            "district_cd",
+            "sort_code",
+            F.coalesce(F.col("dropshipper"), F.lit("")).alias("dropshipper_raw"),
+            F.lower(text.payment_type(F.col("payment_method"), F.col("is_cod"))).alias("type_shipping"),
+            "sub_total",
+            "due_date",
+            "destination_code",
+            F.col("buyer_shipping_cost").alias("buyer_shipping_cost_raw"),
+            F.col("total_amount_mp").alias("total_amount_mp_raw"),
+            "grand_total",
+            "picked_in",
+            F.col("note").alias("note_raw"),
+            overlay_district_code(F.col("city_code"), F.col("ov_district_code")).alias("overlay_district"),
+            "source_name",
+            F.col("shipping_area").alias("shipping_areaa"),
+            F.col("shipping_city").alias("shipping_cityy"),
+            "shipping_service",
+            "zone_name",
+            "zone_id",
+            "return_zone_id",
+            "store_phone",
+            "store_address",
+            "shipping_subdistrict",
+            _cod_flag(F.col("extra_info")).alias("cod_check_raw"),
+            text.pickup_code(F.col("extra_info")).alias("pick_code"),
+            text.instant_flag(F.col("shipping_service")).alias("is_instant"),
+            F.coalesce(F.col("store_logo_raw"), F.lit("")).alias("store_logo"),
+            "is_dropshipper",
+            "contact_name",
+            "total_amount_mp",
+            "buyer_shipping_cost",
+        )
     )
+    joined = detail.join(orders, "salesorder_id").join(items, "item_id")
     return joined.select(
-        "salesorder_id",
+        *orders.columns,
         "salesorder_detail_id",
         "item_id",
-        text.order_number(F.col("salesorder_no")).alias("order_no"),
-        "customer_name",
-        "phone",
-        printable_address(F.col("source")).alias("full_address"),
-        "transaction_date",
-        F.col("label_store_id").alias("store_id"),
-        "store_name",
         "shipper",
-        "logo_shipper",
         "tracking_no",
         "ticket_no",
-        "tracking_number",
-        "source",
-        "username",
-        "created_date",
         "item_code",
         "item_name",
         (F.col("unit_weight") * F.col("qty_in_base")).alias("berat"),
-        "shipping_cost",
-        "insurance_cost",
         "qty_in_base",
-        "district_cd",
-        "sort_code",
         "variant",
-        F.coalesce(F.col("dropshipper"), F.lit("")).alias("dropshipper_raw"),
-        F.lower(text.payment_type(F.col("payment_method"), F.col("is_cod"))).alias("type_shipping"),
-        "sub_total",
-        "due_date",
-        "destination_code",
-        F.col("buyer_shipping_cost").alias("buyer_shipping_cost_raw"),
-        F.col("total_amount_mp").alias("total_amount_mp_raw"),
-        "grand_total",
         "rack_no",
-        "picked_in",
-        F.col("note").alias("note_raw"),
-        overlay_district_code(F.col("city_code"), F.col("ov_district_code")).alias("overlay_district"),
-        "source_name",
-        F.col("shipping_area").alias("shipping_areaa"),
-        F.col("shipping_city").alias("shipping_cityy"),
-        "shipping_service",
-        "zone_name",
-        "zone_id",
-        "return_zone_id",
-        "store_phone",
-        "store_address",
-        "shipping_subdistrict",
-        _cod_flag(F.col("extra_info")).alias("cod_check_raw"),
-        text.pickup_code(F.col("extra_info")).alias("pick_code"),
-        text.instant_flag(F.col("shipping_service")).alias("is_instant"),
-        F.coalesce(F.col("store_logo_raw"), F.lit("")).alias("store_logo"),
-        "is_dropshipper",
-        "contact_name",
         F.when(F.coalesce(F.col("is_bundle"), F.lit(False)), F.lit(1)).otherwise(F.lit(0)).alias("is_bundle"),
-        F.col("total_amount_mp").alias("total_amount_mp"),
-        F.col("buyer_shipping_cost").alias("buyer_shipping_cost"),
     )
 
 

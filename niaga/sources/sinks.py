@@ -71,19 +71,22 @@ def write_sales_report(report: DataFrame, path: str, period: ReportPeriod) -> No
     )
 
 
-def write_keyed_table(df: DataFrame, key: str, path: str, buckets: int | None = None) -> None:
+def write_keyed_table(
+    df: DataFrame, key: str, path: str, buckets: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Write a table clustered by its key: hash-partitioned on the key and sorted within files.
 
     Readers joining or looking up by the key then scan files whose key
-    ranges are tight (min/max statistics prune row groups).
+    ranges are tight (min/max statistics prune row groups). An existing
+    table is only replaced when ``mode="overwrite"`` is asked for.
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(n, key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    df.repartition(n, key).sortWithinPartitions(key).write.mode(mode).parquet(path)
 
 
-def write_milestone_table(milestones: DataFrame, path: str) -> None:
+def write_milestone_table(milestones: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the order milestone table keyed by order id."""
-    write_keyed_table(milestones, "salesorder_id", path)
+    write_keyed_table(milestones, "salesorder_id", path, mode=mode)
 
 
 def append_with_run_time(df: DataFrame, path: str, column: str = "checked_at") -> None:

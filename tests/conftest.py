@@ -1,21 +1,16 @@
 import os
-import tempfile
 
 import pytest
 
-from niaga.session import build_session
+from niaga.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="niaga-test-ckpt-")
-    session = build_session(
-        app_name="niaga-tests",
-        master="local[4]",
-        shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": ckpt},
-    )
+    session = build_session(app_name="niaga-tests", master="local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
+    # Uses the configured checkpoint folder, or a fresh one when none is set.
+    checkpoint_root(session)
     yield session
 
 
