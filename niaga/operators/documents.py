@@ -113,13 +113,26 @@ def order_channel_status(header: DataFrame, channel_status: DataFrame) -> DataFr
     )
 
 
+def at_locations(docs: DataFrame, location_ids: Sequence[int]) -> DataFrame:
+    """Documents of the given warehouses; a NULL warehouse or an empty list keeps nothing."""
+    if not location_ids:
+        return docs.where(F.lit(False))
+    return docs.where(F.col("location_id").isin(list(location_ids)))
+
+
 def in_period(docs: DataFrame, period: ReportPeriod, date_col: str = "transaction_date") -> DataFrame:
     """Documents dated in the period, both ends included, at the period's warehouses."""
     ts = F.col(date_col)
-    return docs.where(
-        ts.between(F.lit(period.date_from), F.lit(period.date_to))
-        & F.col("location_id").isin(list(period.location_ids))
-    )
+    dated = docs.where(ts.between(F.lit(period.date_from), F.lit(period.date_to)))
+    return at_locations(dated, period.location_ids)
+
+
+def order_batch(df: DataFrame, order_ids, key: str = "salesorder_id") -> DataFrame:
+    """Rows of the given orders: a short list of ids is an IN filter, a DataFrame of ids a semi-join."""
+    if isinstance(order_ids, DataFrame):
+        ids = order_ids.select(F.col(order_ids.columns[0]).alias(key))
+        return df.join(ids, key, "left_semi")
+    return df.where(F.col(key).isin(list(order_ids)))
 
 
 def paid_active(orders: DataFrame) -> DataFrame:

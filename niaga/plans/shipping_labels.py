@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from niaga.functions import text
 from niaga.operators.catalog import bundle_components
-from niaga.operators.documents import channel_names
+from niaga.operators.documents import channel_names, order_batch
 from niaga.operators.labels import (
     BUNDLE,
     STANDARD,
@@ -304,14 +304,19 @@ def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     )
 
 
-def shipping_labels(t: Tables) -> DataFrame:
-    """Standard label lines for every order named in label requests."""
-    return standard_label_lines(t, label_overlay_latest(t.label_request))
+def _overlay(t: Tables, order_ids=None) -> DataFrame:
+    overlay = label_overlay_latest(t.label_request)
+    return overlay if order_ids is None else order_batch(overlay, order_ids)
 
 
-def bundle_shipping_labels(t: Tables) -> DataFrame:
-    """Bundle label lines for every order named in label requests."""
-    return bundle_label_lines(t, label_overlay_latest(t.label_request))
+def shipping_labels(t: Tables, order_ids=None) -> DataFrame:
+    """Standard label lines for every order named in label requests, or for the given batch of them."""
+    return standard_label_lines(t, _overlay(t, order_ids))
+
+
+def bundle_shipping_labels(t: Tables, order_ids=None) -> DataFrame:
+    """Bundle label lines for every order named in label requests, or for the given batch of them."""
+    return bundle_label_lines(t, _overlay(t, order_ids))
 
 
 def label_batch_workload(t: Tables) -> DataFrame:

@@ -82,3 +82,19 @@ def test_sample_tables_number_rows_from_one_per_order(spark, data_dir):
         for r in rows:
             seen.setdefault(r["order_no"], set()).add(r["row_number"])
         assert all(n == set(range(1, len(n) + 1)) for n in seen.values())
+
+
+def test_explicit_batch_restricts_the_labels(spark, data_dir):
+    from niaga.sources.label_requests import label_overlay_latest
+    from pyspark.sql import functions as F
+
+    t = Tables.at(spark, os.path.join(data_dir, "sf0.001"))
+    requested = label_overlay_latest(t.label_request).join(t.salesorder_detail.select("salesorder_id").distinct(),
+                                                           "salesorder_id")
+    ids = [r["salesorder_id"] for r in requested.orderBy("salesorder_id").limit(3).collect()]
+    numbers = {
+        r["n"] for r in t.salesorder_header.where(F.col("salesorder_id").isin(ids))
+        .select(F.substr("salesorder_no", F.instr("salesorder_no", "-") + 1).alias("n")).collect()
+    }
+    for labels in (shipping_labels(t, order_ids=ids), bundle_shipping_labels(t, order_ids=ids)):
+        assert {r["order_no"] for r in labels.collect()} == numbers
