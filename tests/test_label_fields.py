@@ -60,7 +60,7 @@ def test_cod_check_and_pickup_code_from_extra_info(spark):
         dict(salesorder_id=2, extra_info='{"cod_mutual_check": "on"}'),
         dict(salesorder_id=3, extra_info='{"cod_mutual_check": false}'),
         dict(salesorder_id=4, extra_info='{}'),
-        dict(salesorder_id=5, extra_info='{"cod_mutual_check": '),  # cut off
+        dict(salesorder_id=5, extra_info='{"cod_mutual_check": '),  # truncated JSON, made up for the test
         dict(salesorder_id=6, extra_info=None),
     ]
     got = _by_id(order_payment_flags(frame(spark, "salesorder_header", rows)))

@@ -12,6 +12,7 @@ from niaga.sources.tables import Tables
 
 
 def _one_order(spark, lines, picks=(), components=None):
+    # One label request for one order; the masked name and phone are made up for the test.
     payload = json.dumps([{"salesorder_id": 1, "city_code": "JK", "district_code": "01", "shipping_service": "SameDay",
                            "logo_dropoff": "d.png", "logo_delivery": "v.png", "masked_customer_name": "A***",
                            "masked_customer_phone": "08***"}])
