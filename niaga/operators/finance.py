@@ -10,7 +10,7 @@ that share a number share one total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from niaga.functions import exact
@@ -71,9 +71,11 @@ def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
     the line's gross less discount plus tax (1e-8 units) and ``k`` the net
     of the charges (1e-4 units), so each is one rounding of one quotient.
 
-    The document total is a window sum over the document number: one
-    shuffle of the lines, which later joins on the same number reuse. A
-    document's lines are few, so the window partition is small.
+    The document total is a grouped sum over the document number, combined
+    map-side, joined back to the lines on that number. Unlike a window, the
+    join lets adaptive execution split a document number that carries a
+    large share of all lines (headers sharing a number share one total)
+    over several tasks.
     """
     charges = {c: f"_c_{c}" for c in SHOWN_CHARGES}
     added = " + ".join(f"coalesce({c}, 0)" for c in ADDED_CHARGES)
@@ -86,7 +88,8 @@ def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
         f"{exact.units_sql('disc_amount', 8)} AS _d8",
         f"{exact.units_sql('tax_amount', 8)} AS _x8",
     )
-    joined = scaled.withColumn("_t8", F.sum("_g8").over(Window.partitionBy(doc_key)))
+    totals = scaled.groupBy(F.col(doc_key).alias("_doc")).agg(F.sum("_g8").alias("_t8"))
+    joined = scaled.join(totals, scaled[doc_key].eqNullSafe(totals["_doc"])).drop("_doc")
     with_num = joined.selectExpr(
         "*",
         *[f"try_multiply({name}, _g8) AS _n{name}" for name in charges.values()],
