@@ -75,3 +75,51 @@ def test_adaptive_execution_splits_the_hot_contact(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def _shared_number_tables(spark):
+    # Built rows: a third of all headers carry one order number, so their
+    # lines share one proration total.
+    headers, lines = [], []
+    for i in range(1, N_ORDERS + 1):
+        shared = i % 3 == 0
+        headers.append(dict(
+            salesorder_id=i, salesorder_no="SP-SHARED" if shared else f"SP-{i}", source=1, store_id=1,
+            location_id=1, transaction_date=dt.datetime(2025, 3, 1 + i % 28, 10, tzinfo=UTC), is_paid=True,
+            sub_total=100, total_disc=0, shipping_cost=15 + i % 7, service_fee=i % 3, add_fee=i % 5,
+        ))
+        for k in range(1, 3):
+            lines.append(dict(salesorder_detail_id=i * 10 + k, salesorder_id=i, item_id=1,
+                              price=1000 + k * 7 + i % 13, qty_in_base=k, disc_amount=k % 2, tax_amount=0))
+    return tables(spark, salesorder_header=headers, salesorder_detail=lines)
+
+
+def test_shared_order_number_prorates_exactly_and_splits(spark):
+    from niaga.operators.finance import order_line_net_sales
+
+    t = _shared_number_tables(spark)
+    root = tempfile.mkdtemp(prefix="niaga-shared-")
+    for name in ("salesorder_header", "salesorder_detail", "item_movement"):
+        t[name].write.parquet(os.path.join(root, f"{name}.parquet"))
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+            "spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        # Scale the thresholds down to this test's size so the shared number counts as skewed.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1KB")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "32")
+        df = order_line_net_sales(t.salesorder_header, t.salesorder_detail, t.item_movement)
+        n_diff, only_spark, only_sql = compare(
+            df, duck_connection(root), sql_files()["order_line_net_sales"].read_text()
+        )
+        assert n_diff == 0, (only_spark, only_sql)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan or "isSkewJoin=true" in plan, plan
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
