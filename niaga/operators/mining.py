@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from niaga.session import checkpoint_root
+from niaga.session import scratch_path
 
 # An item pair is frequent when it is in at least this share of the
 # baskets holding two or more items, and in at least MIN_PAIR_ORDERS orders.
@@ -63,22 +64,44 @@ def customer_identity_clusters(contact: DataFrame) -> DataFrame:
 
     Connected components of the contact-key graph by minimum-label
     propagation: every key takes the least label of its contacts, every
-    contact the least label of its keys, until no label changes. The graph
-    is kept as contact-key edges, never as contact pairs, so a key shared
-    by many contacts costs one row per contact; each step is a grouped
-    minimum that combines map-side. Labels are checkpointed each round so
-    the plan does not grow with the number of rounds.
+    contact the least label of its keys and then the label of that label
+    (pointer jumping), until no label changes. The graph is kept as
+    contact-key edges, never as contact pairs, so a key shared by many
+    contacts costs one row per contact; each step is a grouped minimum
+    that combines map-side.
+
+    Each round's labels are written as a table under the session's
+    checkpoint folder and read back, so every round plans against a plain
+    file scan: the plan and its planning time stay the same however many
+    rounds a long chain of contacts needs, and a lost executor costs at
+    most the current round.
     """
-    checkpoint_root(contact.sparkSession)
-    edges = contact_identity_keys(contact).checkpoint()
-    labels = contact.select("contact_id", F.col("contact_id").alias("label")).distinct().checkpoint()
+    spark = contact.sparkSession
+    base = scratch_path(spark, "identity-clusters", uuid.uuid4().hex)
+
+    def cut(df: DataFrame, name: str) -> DataFrame:
+        path = f"{base}/{name}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    edges = cut(contact_identity_keys(contact), "edges")
+    labels = cut(contact.select("contact_id", F.col("contact_id").alias("label")).distinct(), "labels-0")
+    rnd = 0
     while True:
+        rnd += 1
         key_label = edges.join(labels, "contact_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_label, "key").groupBy("contact_id").agg(F.min("key_label").alias("offer"))
-        nxt = (
-            labels.join(offered, "contact_id", "left")
-            .select("contact_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
+        proposed = labels.join(offered, "contact_id", "left").select(
+            "contact_id", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        # A label is a contact of the same cluster, so that contact's own
+        # previous label is one too.
+        via = labels.select(F.col("contact_id").alias("label"), F.col("label").alias("via"))
+        nxt = cut(
+            proposed.join(via, "label", "left").select(
+                "contact_id", F.least("label", F.coalesce("via", "label")).alias("label")
+            ),
+            f"labels-{rnd}",
         )
         moved = nxt.join(labels.withColumnRenamed("label", "old"), "contact_id").where(F.col("label") < F.col("old"))
         labels = nxt

@@ -56,15 +56,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Falls back to a fresh folder under the system temporary directory only
-    when the setting is absent (local runs and tests), and records it on the
-    session so later calls agree.
+    when the setting is absent (local runs and tests). The fallback is set
+    as the context's checkpoint folder (the setting itself cannot change on
+    a running session), so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"niaga-ckpt-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(os.path.join(os.environ.get("TMPDIR", "/tmp"), f"niaga-ckpt-{uuid.uuid4().hex[:12]}"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -159,3 +159,25 @@ def test_risk_model_learns_a_planted_signal(spark):
     )
     holdout = [r for r in scored.collect() if r["split"] == "holdout"]
     assert _auc(holdout) > 0.75
+
+
+def test_identity_clusters_settle_long_chains(spark):
+    import random
+
+    # Made-up contacts: two chains of 40 contacts with shuffled ids, each
+    # contact sharing an email with one neighbour and a phone with the other.
+    rng = random.Random(11)
+    ids = rng.sample(range(1, 10_000), 80)
+    rows = []
+    for chain, members in enumerate((ids[:40], ids[40:])):
+        for pos, cid in enumerate(members):
+            rows.append(dict(
+                contact_id=cid,
+                email=f"c{chain}-{pos // 2}@example.test" if pos % 2 == 0 else f"c{chain}-{(pos + 1) // 2}@example.test",
+                phone=f"62{chain}{(pos + 1) // 2:05d}" if pos % 2 == 0 else f"62{chain}{pos // 2:05d}",
+            ))
+    df = frame(spark, "contact", [dict(r, contact_name="test") for r in rows])
+    got = {r["contact_id"]: (r["cluster_id"], r["cluster_size"]) for r in customer_identity_clusters(df).collect()}
+    want = _union_find_clusters(rows)
+    assert got == want
+    assert sorted({v for v in want.values()}) == sorted({(min(ids[:40]), 40), (min(ids[40:]), 40)})
