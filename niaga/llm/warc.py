@@ -170,8 +170,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                     names=["archive", "offset", "length", "page_id"],
                 )
 
-    # One archive to a task: they are large, and a table of their names is small.
-    return archives.repartition("archive").mapInArrow(run, INDEX)
+    # One archive to a task. Their names are too few bytes for Spark to choose the number of tasks by size.
+    return archives.repartition(max(1, archives.count())).mapInArrow(run, INDEX)
 
 
 def read_record(data: bytes) -> tuple[int | None, int, str, str, int | None, bytes | None]:
@@ -220,7 +220,9 @@ def read_archives(index: DataFrame) -> DataFrame:
             if rows:
                 yield pack(rows)
 
-    return index.mapInArrow(run, RECORD)
+    archives = index.select("archive").distinct().count()
+    rows = index.repartition(max(1, archives), "archive").sortWithinPartitions("archive", "offset")
+    return rows.mapInArrow(run, RECORD)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None, date: datetime | None = None) -> DataFrame:
