@@ -146,7 +146,9 @@ def fit_classifier(candidates: DataFrame) -> tuple[float, list[float]] | None:
         *FEATURES, F.lit(0.0).alias("label"), (F.col("count") * (1 - F.col("belief"))).alias("weight")
     )
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(weighed.union(against))
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30).fit(rows.coalesce(1).cache())
+    rows = rows.coalesce(1).cache()
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30).fit(rows)
+    rows.unpersist()
     return model.intercept, list(model.coefficients)
 
 
