@@ -35,9 +35,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, lang, source, the token ids, their number, and whether they decode to the text."""
-    ranks = tokenizer_file(RANKS)
-    coded = byte_bpe.encode_texts(docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)), ranks, keep=["doc_id", "lang", "source", "digest"])
-    decoded = byte_bpe.decode_ids(coded, ranks)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest")
+    texts = docs.select("doc_id", "lang", "source", "text", digest)
+    decoded = byte_bpe.encode_texts(
+        texts, tokenizer_file(RANKS), keep=["doc_id", "lang", "source", "digest"], check=True
+    )
     return decoded.select(
         "doc_id",
         "lang",

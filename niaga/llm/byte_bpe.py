@@ -27,7 +27,7 @@ from niaga.llm.documents import texts_of, with_text_columns
 # The pattern the published rank files were trained with; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words, parts of words of at most SHORT bytes, and token pairs that a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 SHORT = 8
 UNKNOWN = 1 << 40
 
@@ -151,9 +151,12 @@ def encode_texts(
     pattern: str = SPLIT_PATTERN,
     text: str = "text",
     keep: list[str] | None = None,
+    check: bool = False,
 ) -> DataFrame:
     """``keep`` columns (default: all) and ``token_ids``, each text's tokens.
 
+    With ``check``, column ``decoded`` has the bytes these tokens decode to.
+
     Null and empty texts have no tokens. Repeated rows are encoded each on
     their own, an empty table gives an empty result, and a column already
     named ``token_ids`` is replaced.
@@ -164,11 +167,13 @@ def encode_texts(
         encoded = [bpe.value.encode(text) for text in texts_of(column)]
         ends = np.cumsum([0, *map(len, encoded)]) // 4
         values = np.frombuffer(b"".join(encoded), np.int32)
-        return [pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(values))]
+        columns = [pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(values))]
+        if check:
+            columns.append(pa.array([bpe.value.decode(memoryview(ids).cast("i")) for ids in encoded], pa.binary()))
+        return columns
 
-    return with_text_columns(
-        docs, StructType([StructField("token_ids", ArrayType(IntegerType()))]), compute, text, keep
-    )
+    added = [StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]
+    return with_text_columns(docs, StructType(added[: 1 + check]), compute, text, keep)
 
 
 def decode_ids(df: DataFrame, ranks_file: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -190,7 +195,7 @@ def decode_ids(df: DataFrame, ranks_file: str, ids: str = "token_ids", into: str
 
 def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Per document, the number of tokens and digests of the ids and of the text decoded from them."""
-    coded = decode_ids(encode_texts(docs, ranks_file, keep=["doc_id"]), ranks_file)
+    coded = encode_texts(docs, ranks_file, keep=["doc_id"], check=True)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

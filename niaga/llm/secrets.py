@@ -9,6 +9,8 @@ have it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -123,10 +125,13 @@ def without_secrets(docs: DataFrame, ledger: str | None = None, rules: list[Rule
     ledger = ledger or scratch.path("ledger")
     update_ledger(docs, ledger, rules, scratch)
     found = current_findings(ledger, rules, scratch).select("found_in", F.col("spans").alias("__spans"))
-    rows = docs.withColumn("__blob", _blob(_text())).join(found, F.col("__blob") == F.col("found_in"), "left")
+    # Only texts that some pattern matches can have findings; the others need not move to meet them.
+    matches = F.coalesce(reduce(Column.__or__, [F.col("text").rlike(rule.pattern) for rule in rules]), F.lit(False))
+    rows = docs.where(matches).withColumn("__blob", _blob(_text()))
+    rows = rows.join(found, F.col("__blob") == F.col("found_in"), "left")
     has = F.col("__spans").isNotNull()
     rows = rows.withColumn("text", F.when(has, redact(F.col("text"), F.col("__spans"))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(has, length).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+    return docs.where(~matches).union(rows.select(*docs.columns))

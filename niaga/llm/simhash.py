@@ -215,13 +215,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row for each group of near duplicates: that of the least doc_id.
 
-    Of rows that share this doc_id, repeats included, one stays; a group whose
-    ids are all null keeps one row too.
+    Rows that share both doc_id and text count as one. A group whose ids are
+    all null keeps one row too.
     """
     scratch = Scratch.new(docs.sparkSession, "near-duplicates")
-    tagged = with_fingerprint(docs, shingle_words, "__code").withColumn("__row", F.monotonically_increasing_id())
-    tagged = scratch.keep(tagged, "documents")
-    items = tagged.select("__code", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row").alias("item"))
-    groups = group_codes(items, "__code", "item", max_bits, scratch)
-    kept = groups.select(F.col("first_item.__row").alias("__row")).distinct()
-    return tagged.join(kept, "__row", "left_semi").select(*docs.columns)
+    key = F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text").cast("binary"))
+    rows = docs.select("doc_id", "text", key.alias("key"))
+    prints = scratch.keep(with_fingerprint(rows, shingle_words, "code", keep=["doc_id", "key"]), "fingerprints")
+    items = prints.select("code", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key").alias("item"))
+    groups = group_codes(items, "code", "item", max_bits, scratch)
+    kept = scratch.keep(groups.select(F.col("first_item.key").alias("__key")).distinct(), "kept")
+    # The join deals rows out by the key, so that removing repeated rows moves no text again.
+    return docs.withColumn("__key", key).join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
