@@ -73,9 +73,19 @@ _EXTRA_INFO_SCHEMA = T.StructType(
 )
 
 
+def strict_json(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    Spark's parser stops after the first value; within an object and within
+    an array, anything after the value is an error.
+    """
+    within = [F.concat(F.lit('{"v":'), text, F.lit("}")), F.concat(F.lit("["), text, F.lit("]"))]
+    return F.try_parse_json(within[0]).isNotNull() & F.try_parse_json(within[1]).isNotNull()
+
+
 def extra_info_fields(extra_info: Column) -> Column:
-    """Parse the order's extra_info JSON; unparseable text gives NULL fields."""
-    return F.from_json(extra_info, _EXTRA_INFO_SCHEMA)
+    """Parse the order's extra_info JSON; text that is not strictly JSON gives NULL fields."""
+    return F.when(strict_json(extra_info), F.from_json(extra_info, _EXTRA_INFO_SCHEMA))
 
 
 def cod_check_raw(extra_info: Column) -> Column:

@@ -13,37 +13,21 @@ from pyspark.sql import functions as F
 from niaga.operators.analytics import fulfilment_lead_times, month_of
 from niaga.operators.documents import paid_active
 
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly, so small
-# counts (where a sketch's absolute error is most visible) are exact.
-EXACT_BELOW = 1000
 # Accuracy of the percentile summaries: rank error about 1/accuracy of n.
 PERCENTILE_ACCURACY = 10000
 
 
 def approx_distinct_customers_by_store_month(header: DataFrame) -> DataFrame:
-    """Approximate number of distinct buying contacts per store and month.
+    """Number of distinct buying contacts per store and month.
 
-    Each group is first estimated with a HyperLogLog++ sketch; groups whose
-    estimate is under ``EXACT_BELOW`` are then counted exactly from the
-    distinct (month, store, contact) triples of those groups only.
+    Contacts are first made distinct, which combines map-side and spreads a
+    large store over all tasks, and then counted. So the count is exact at
+    any size.
     """
     orders = paid_active(header).where(F.col("contact_id").isNotNull()).select(
         month_of(F.col("transaction_date")).alias("month"), "store_id", "contact_id"
     )
-    estimates = orders.groupBy("month", "store_id").agg(
-        F.approx_count_distinct("contact_id", DISTINCT_RSD).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") < EXACT_BELOW).select("month", "store_id")
-    exact = (
-        orders.join(small, ["month", "store_id"], "left_semi")
-        .groupBy("month", "store_id")
-        .agg(F.count_distinct("contact_id").alias("exact"))
-    )
-    return estimates.join(exact, ["month", "store_id"], "left").select(
-        "month", "store_id", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("customers")
-    )
+    return orders.distinct().groupBy("month", "store_id").agg(F.count("*").alias("customers"))
 
 
 def approx_lead_time_percentiles(header: DataFrame, status: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def line_average_cost(detail: DataFrame, item: DataFrame) -> DataFrame:
         F.aggregate(
             F.filter("average_costs", lambda c: c.isNotNull()),
             F.lit(None).cast(cost_type),
-            lambda acc, c: (F.coalesce(acc, F.lit(0).cast(cost_type)) + c).try_cast(cost_type),
+            lambda acc, c: (F.coalesce(acc, F.lit(0).cast(cost_type)) + c).cast(cost_type),
         ).alias("cost_sum"),
     )
     lines = detail.select("salesorder_detail_id", "item_id", "qty_in_base")
@@ -92,25 +92,28 @@ def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
     joined = scaled.join(totals, scaled[doc_key].eqNullSafe(totals["_doc"])).drop("_doc")
     with_num = joined.selectExpr(
         "*",
-        *[f"try_multiply({name}, _g8) AS _n{name}" for name in charges.values()],
-        "try_add(try_multiply(try_add(try_subtract(_g8, _d8), _x8), _t8), "
-        "try_multiply(try_multiply(_k4, CAST(10000 AS DECIMAL(38,0))), _g8)) AS _n_net",
-        "try_multiply(_t8, CAST(1000000 AS DECIMAL(38,0))) AS _d_net",
+        *[f"CAST({name} * _g8 AS {exact.INT38}) AS _n{name}" for name in charges.values()],
+        f"CAST(_k4 * CAST(10000 AS {exact.INT38}) * _g8 AS {exact.INT38}) AS _n_net",
+    )
+    # Net sales in units of 1e-8: the whole units, and the sign of what the division leaves over.
+    with_num = with_num.selectExpr("*", f"CASE WHEN _t8 <> 0 THEN CAST(_n_net div _t8 AS {exact.INT38}) END AS _q_net")
+    with_num = with_num.selectExpr(
+        "*",
+        f"CAST(_g8 - _d8 + _x8 + _q_net AS {exact.INT38}) AS _a_net",
+        "sign(_n_net - _q_net * _t8) * sign(_t8) AS _f_net",
     )
     valid = "_g8 IS NOT NULL AND _t8 IS NOT NULL AND _t8 <> 0"
     gross = "price * qty_in_base"
 
     def share(c: str, name: str) -> str:
         exact_share = exact.from_units_sql(exact.div_half_away_sql(f"_n{name}", "_t8"), 4)
-        approx = f"CAST(round(try_multiply(coalesce({c}, 0), try_divide(_g8, _t8)), 4) AS DECIMAL(38,4))"
-        return f"CASE WHEN {valid} THEN coalesce({exact_share}, {approx}) END AS {c}_share"
+        return f"CASE WHEN {valid} THEN {exact_share} END AS {c}_share"
 
     net_ok = f"{valid} AND disc_amount IS NOT NULL AND tax_amount IS NOT NULL"
-    net_exact = exact.from_units_sql(exact.div_half_away_sql("_n_net", "_d_net"), 2)
-    net_approx = (
-        f"CAST(round(try_add({gross} - disc_amount + tax_amount, "
-        f"try_multiply(try_divide(_k4, 10000), try_divide(_g8, _t8))), 2) AS DECIMAL(38,2))"
-    )
+    # The remainder only matters where the whole units lie exactly between two cents.
+    tie = "abs(_a_net) % 1000000 = 500000 AND _f_net * sign(_a_net) < 0"
+    cents = f"((abs(_a_net) + 500000) div 1000000) - (CASE WHEN {tie} THEN 1 ELSE 0 END)"
+    net = exact.from_units_sql(f"CAST(({cents}) * (CASE WHEN _a_net < 0 THEN -1 ELSE 1 END) AS {exact.INT38})", 2)
     out = with_num.selectExpr(
         "*",
         "CAST(round(coalesce(price, 0), 0) AS DECIMAL(38,0)) AS unit_price",
@@ -119,9 +122,9 @@ def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
         "CAST(round(coalesce(tax_amount, 0), 0) AS DECIMAL(38,0)) AS tax",
         f"CAST(round({gross} - coalesce(disc_amount, 0), 0) AS DECIMAL(38,0)) AS line_total",
         *[share(c, name) for c, name in charges.items()],
-        f"CASE WHEN {net_ok} THEN coalesce({net_exact}, {net_approx}) END AS net_sales",
+        f"CASE WHEN {net_ok} THEN {net} END AS net_sales",
     )
-    scratch = ["_g8", "_t8", "_k4", "_d8", "_x8", "_n_net", "_d_net", *charges.values(), *[f"_n{n}" for n in charges.values()]]
+    scratch = ["_g8", "_t8", "_k4", "_d8", "_x8", "_n_net", "_q_net", "_a_net", "_f_net", *charges.values(), *[f"_n{n}" for n in charges.values()]]
     return out.drop(*scratch)
 
 

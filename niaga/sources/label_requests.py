@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from niaga.functions.text import strict_json
 from niaga.sources.schemas import LABEL_RECORD
 
 RECORD_TEXT_FIELDS = [f.name for f in LABEL_RECORD.fields if f.name != "salesorder_id"]
@@ -20,8 +21,8 @@ OVERLAY_COLUMNS = ["salesorder_id", "request_id", "requested_at", *RECORD_TEXT_F
 
 def _parsed(label_request: DataFrame) -> DataFrame:
     records = F.from_json(F.col("payload"), T.ArrayType(LABEL_RECORD))
-    # A bare object would be read as a one-element array; only arrays count.
-    is_array = F.ltrim(F.col("payload")).startswith("[")
+    elements = F.try_variant_get(F.try_parse_json("payload"), "$", "array<variant>")
+    is_array = strict_json(F.col("payload")) & F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     return label_request.select(
         "request_id", "requested_at", "payload", F.when(is_array, records).alias("records")
     )
@@ -29,7 +30,7 @@ def _parsed(label_request: DataFrame) -> DataFrame:
 
 def _order_id(text: F.Column) -> F.Column:
     """An order id from a JSON number or a string of digits; anything else gives NULL."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def decode_label_requests(label_request: DataFrame) -> tuple[DataFrame, DataFrame]:

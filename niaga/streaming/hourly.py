@@ -2,16 +2,15 @@
 
 ``status_events_hourly``: status events per UTC hour and code. Events
 that arrive more than a day after they happened are diverted to a late
-table instead of being counted; exact repeats count once. Repeats are
-dropped with a watermark on the event time one hour wider than the
-lateness limit, so an on-time event is never behind the watermark when
-events arrive in order, and the repeat-detection state stays bounded.
+table instead of being counted; exact repeats count once. On-time events
+are appended to a log and counted when it is read, so no event is lost to
+others that came before it, however far ahead their times are.
 
 ``paid_orders_hourly``: paid orders and grand totals per UTC hour and
 channel from the order header stream.
 
-Both aggregate in update mode and append each batch's changed counters to
-a log table; the reader keeps each counter's value from its latest batch.
+The second aggregates in update mode and appends each batch's changed counters
+to a log table; its reader keeps each counter's value from its latest batch.
 """
 
 from __future__ import annotations
@@ -26,9 +25,7 @@ from niaga.sources.schemas import SALESORDER_STATUS
 from niaga.streaming.log_table import BATCH_COLUMN, append_batch, read_log, stream_table
 
 EVENT_KEY = ["salesorder_id", "action_id", "created_date", "received_at"]
-HOURLY_EVENTS_SCHEMA = StructType(
-    [StructField("hour", TimestampType()), StructField("action_id", StringType()), StructField("events", LongType())]
-)
+ON_TIME_SCHEMA = StructType([SALESORDER_STATUS[name] for name in EVENT_KEY])
 PAID_HOURLY_SCHEMA = StructType(
     [
         StructField("hour", TimestampType()),
@@ -53,24 +50,17 @@ def start_status_events_hourly(
 ) -> list[StreamingQuery]:
     """Start the hourly status counter and the late-event diversion; returns both queries."""
     events = stream_table(spark, root, "salesorder_status").where(F.col("created_date").isNotNull())
-    on_time = (
-        events.where(_delay_hours() <= F.lit(float(LATE_AFTER_HOURS)))
-        .withWatermark("created_date", f"{LATE_AFTER_HOURS + 1} hours")
-        .dropDuplicates(EVENT_KEY)
-    )
-    counts = on_time.groupBy(F.window("created_date", "1 hour").alias("w"), "action_id").agg(
-        F.count("*").alias("events")
-    ).select(F.col("w.start").alias("hour"), "action_id", "events")
+    on_time = events.where(_delay_hours() <= F.lit(float(LATE_AFTER_HOURS))).select(*EVENT_KEY)
     late = events.where(_delay_hours() > F.lit(float(LATE_AFTER_HOURS))).withColumn("delay_hours", _delay_hours())
 
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table_path, batch_id)
+    def write_on_time(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.distinct(), table_path, batch_id)
 
     def write_late(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, late_path, batch_id)
 
     return [
-        _writer(counts, write_counts, f"{checkpoint_path}/counts", available_now, "update").start(),
+        _writer(on_time, write_on_time, f"{checkpoint_path}/counts", available_now).start(),
         _writer(late, write_late, f"{checkpoint_path}/late", available_now).start(),
     ]
 
@@ -83,8 +73,9 @@ def _latest_per_key(log: DataFrame, keys: list[str], values: list[str]) -> DataF
 
 def status_events_hourly_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Current hourly status counts."""
-    log = read_log(spark, table_path, HOURLY_EVENTS_SCHEMA)
-    return _latest_per_key(log, ["hour", "action_id"], ["events"])
+    events = read_log(spark, table_path, ON_TIME_SCHEMA).select(*EVENT_KEY).distinct()
+    hour = F.date_trunc("hour", "created_date").alias("hour")
+    return events.groupBy(hour, "action_id").agg(F.count("*").alias("events"))
 
 
 def late_events_table(spark: SparkSession, late_path: str) -> DataFrame:

@@ -44,6 +44,12 @@ def test_large_fee_over_three_equal_lines_rounds_each_share(spark):
     assert {r["service_fee"] for r in rows.values()} == {Decimal("333333.3333")}
 
 
+def test_very_large_documents_stay_exact(spark):
+    rows = _run(spark, [_header(1, "A-1", service_fee=100_000_000)], [_line(i, 1, 100_000_000_000, 1) for i in (1, 2, 3)])
+    assert rows[1]["service_fee"] == Decimal("33333333.3333")
+    assert rows[1]["net_sales"] == Decimal("99966666666.67")
+
+
 def test_zero_gross_document_gives_null_shares_and_net_sales(spark):
     rows = _run(spark, [_header(1, "A-1", shipping_cost=40)], [_line(1, 1, 0, 2), _line(2, 1, 0, 1)])
     assert all(r["shipping_cost"] is None and r["net_sales"] is None for r in rows.values())
