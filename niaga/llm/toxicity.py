@@ -184,7 +184,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     # The sample has a fixed bound, so its ids may be broadcast and its terms meet in one task.
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
     hashed = texts.select("text", "label").mapInArrow(term_rows, "terms array<int>, label double")
-    return pickle.loads(hashed.coalesce(1).mapInArrow(fit_rows, "model binary").first()[0])
+    return pickle.loads(hashed.repartition(1).mapInArrow(fit_rows, "model binary").first()[0])
 
 
 def with_toxicity(
