@@ -19,7 +19,7 @@ import inspect
 from niaga import jobs
 from niaga.operators.documents import ReportPeriod
 from niaga.session import build_session
-from niaga.sources import sinks
+from niaga.sources import report_table, sinks
 from niaga.sources.label_requests import decode_label_requests
 from niaga.sources.tables import Tables
 
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
         result = fn(spark, args.root)
 
     if args.job == "sales_report":
-        sinks.write_sales_report(result, args.out, period)
+        report_table.write_sales_report(result, args.out, period)
     elif args.job == "validate_tenant_tables":
         sinks.write_validation(result, args.out)
     elif args.job == "order_status_milestones":

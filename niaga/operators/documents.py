@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from niaga.functions.text import express_flag
+from niaga.operators.joins import left_join_grouped
 
 # Status codes of the fulfilment log and the milestone column each one
 # fills: ready to ship, shipped, cancelled, completed, paid, start pick,
@@ -171,9 +172,8 @@ def order_invoice_links(header: DataFrame, invoice_header: DataFrame) -> DataFra
     orders = header.select("salesorder_id", "salesorder_no")
     inv = invoice_header.where(F.col("ref_no").isNotNull()).select("invoice_id", "invoice_no", "ref_no")
     counts = inv.groupBy("ref_no").agg(F.count("*").alias("n_invoices"))
-    linked = orders.join(inv, orders["salesorder_no"] == inv["ref_no"], "left")
-    with_counts = linked.join(counts, "ref_no", "left")
-    return with_counts.select(
+    counted = left_join_grouped(orders, counts, "salesorder_no", "ref_no")
+    return counted.join(inv, F.col("salesorder_no") == F.col("ref_no"), "left").select(
         "salesorder_id",
         "salesorder_no",
         "invoice_id",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from niaga.functions import exact
+from niaga.operators.joins import left_join_grouped
 
 # Header charges spread over lines, each shown as its own prorated column.
 SHOWN_CHARGES = ("service_fee", "add_fee", "shipping_cost", "insurance_cost")
@@ -55,7 +56,7 @@ def line_average_cost(detail: DataFrame, item: DataFrame) -> DataFrame:
     )
 
 
-def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
+def with_line_amounts(lines: DataFrame, doc_key: str, cogs: DataFrame | None = None) -> DataFrame:
     """Add rounded line amounts, prorated charges and net sales.
 
     ``lines`` carries ``price``, ``qty_in_base``, ``disc_amount``,
@@ -75,7 +76,8 @@ def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
     map-side, joined back to the lines on that number. Unlike a window, the
     join lets adaptive execution split a document number that carries a
     large share of all lines (headers sharing a number share one total)
-    over several tasks.
+    over several tasks. ``cogs`` (``trx_no``, ``cogs``) joins the totals, one
+    row per number, and so reaches the lines by the same join.
     """
     charges = {c: f"_c_{c}" for c in SHOWN_CHARGES}
     added = " + ".join(f"coalesce({c}, 0)" for c in ADDED_CHARGES)
@@ -89,6 +91,8 @@ def with_line_amounts(lines: DataFrame, doc_key: str) -> DataFrame:
         f"{exact.units_sql('tax_amount', 8)} AS _x8",
     )
     totals = scaled.groupBy(F.col(doc_key).alias("_doc")).agg(F.sum("_g8").alias("_t8"))
+    if cogs is not None:
+        totals = totals.join(cogs.withColumnRenamed("trx_no", "_doc"), "_doc", "left")
     joined = scaled.join(totals, scaled[doc_key].eqNullSafe(totals["_doc"])).drop("_doc")
     with_num = joined.selectExpr(
         "*",
@@ -146,9 +150,8 @@ def order_line_net_sales(header: DataFrame, detail: DataFrame, item_movement: Da
         "service_fee", "shipping_cost", "insurance_cost",
     )
     lines = detail.select("salesorder_detail_id", "salesorder_id", "price", "qty_in_base", "disc_amount", "tax_amount")
-    amounts = with_line_amounts(lines.join(hdr, "salesorder_id"), "salesorder_no")
-    cogs = cogs_by_transaction(item_movement).withColumnRenamed("trx_no", "salesorder_no")
-    return amounts.join(cogs, "salesorder_no", "left").select(
+    amounts = with_line_amounts(lines.join(hdr, "salesorder_id"), "salesorder_no", cogs_by_transaction(item_movement))
+    return amounts.select(
         "salesorder_detail_id",
         "salesorder_no",
         "unit_price",
@@ -184,9 +187,8 @@ def invoice_line_net_sales(invoice_header: DataFrame, invoice_detail: DataFrame)
 
 def order_gross_profit(header: DataFrame, item_movement: DataFrame) -> DataFrame:
     """Per order: cost of goods (rounded to cents) and gross profit after discounts and fees."""
-    cogs = cogs_by_transaction(item_movement).withColumnRenamed("trx_no", "salesorder_no")
     hdr = header.select("salesorder_id", "salesorder_no", "sub_total", "total_disc", "add_disc", "add_fee")
-    return hdr.join(cogs, "salesorder_no", "left").select(
+    return left_join_grouped(hdr, cogs_by_transaction(item_movement), "salesorder_no", "trx_no").select(
         "salesorder_id",
         "salesorder_no",
         F.round("cogs", 2).cast("decimal(38,2)").alias("cogs"),

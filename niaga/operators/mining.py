@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from niaga.operators.joins import left_join_grouped
 from niaga.session import scratch_path
 
 # An item pair is frequent when it is in at least this share of the
@@ -90,7 +91,7 @@ def customer_identity_clusters(contact: DataFrame) -> DataFrame:
     while True:
         rnd += 1
         key_label = edges.join(labels, "contact_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("contact_id").agg(F.min("key_label").alias("offer"))
+        offered = left_join_grouped(edges, key_label, "key").groupBy("contact_id").agg(F.min("key_label").alias("offer"))
         proposed = labels.join(offered, "contact_id", "left").select(
             "contact_id", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
@@ -108,40 +109,38 @@ def customer_identity_clusters(contact: DataFrame) -> DataFrame:
         if moved.isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    return left_join_grouped(labels, sizes, "label").select(
         "contact_id", F.col("label").alias("cluster_id"), "cluster_size"
     )
 
 
-# Strata whose target sample is at least this size are sampled by
-# Bernoulli draws (whose size is within a few percent of the target);
-# smaller strata take exactly their target, the rows with the least draws.
-BERNOULLI_FROM = 2000
+# Equal ranges of draws whose orders are counted to find where a channel's sample ends.
+DRAW_RANGES = 1 << 16
 
 
 def stratified_order_sample(header: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """An audit sample of about ``fraction`` of orders from every channel, every channel represented.
-
-    Each order gets a uniform draw in [0, 1) from a hash of its id and the
-    seed, so the sample is the same for the same seed and needs no
-    shuffle of the orders. A stratum of n orders targets
-    k = max(1, round(fraction * n)). Large strata keep orders whose draw is
-    below k / n; small strata keep exactly the k orders with the least
-    draws, ranked among a candidate set a little larger than k.
+    """An audit sample of ``fraction`` of the orders of every channel, at least one from each.
+
+    Each order has a uniform draw from a hash of its id and the seed, and a
+    channel of n orders gives its max(1, round(fraction * n)) least draws.
+    Orders are counted by channel and range of draws: whole ranges are taken
+    up to the target, and only the orders of the last range are ranked.
     """
-    draw = (F.xxhash64(F.col("salesorder_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast(
-        "double"
-    ) / F.lit(float(1 << 53))
-    orders = header.select("salesorder_id", "source", "transaction_date", draw.alias("_u"))
-    sizes = header.groupBy("source").agg(F.count("*").alias("_n")).select(
-        "source",
+    bits = F.xxhash64(F.col("salesorder_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    orders = header.select("salesorder_id", "source", "transaction_date", bits.alias("_draw"))
+    orders = orders.withColumn("_range", F.floor(F.col("_draw") / F.lit((1 << 53) // DRAW_RANGES)))
+    channel = Window.partitionBy("source")
+    ranges = orders.groupBy("source", "_range").agg(F.count("*").alias("_n")).select(
+        F.col("source").alias("_source"),
+        F.col("_range").alias("_last"),
         "_n",
-        F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("bigint").alias("_k"),
+        F.sum("_n").over(channel.orderBy("_range")).alias("_upto"),
+        F.greatest(F.lit(1), F.round(F.sum("_n").over(channel) * F.lit(fraction))).cast("bigint").alias("_target"),
+    )
+    ends = ranges.where("_upto >= _target AND _upto - _n < _target").select(
+        "_source", "_last", (F.col("_target") - F.col("_upto") + F.col("_n")).alias("_missing")
     )
-    margin = F.col("_k") + F.lit(4.0) * F.sqrt(F.col("_k")) + F.lit(10.0)
-    with_k = orders.join(sizes, orders["source"].eqNullSafe(sizes["source"])).drop(sizes["source"])
-    large = with_k.where((F.col("_k") >= BERNOULLI_FROM) & (F.col("_u") < F.col("_k") / F.col("_n")))
-    candidates = with_k.where((F.col("_k") < BERNOULLI_FROM) & (F.col("_u") < margin / F.col("_n")))
-    rank = F.row_number().over(Window.partitionBy("source").orderBy("_u", "salesorder_id"))
-    small = candidates.withColumn("_r", rank).where(F.col("_r") <= F.col("_k")).drop("_r")
-    return large.unionByName(small).select("salesorder_id", "source", "transaction_date")
+    chosen = orders.join(ends, F.col("source").eqNullSafe(F.col("_source"))).where("_range <= _last")
+    rank = F.row_number().over(channel.orderBy("_draw", "salesorder_id"))
+    last = chosen.where("_range = _last").withColumn("_rank", rank).where("_rank <= _missing").drop("_rank")
+    return chosen.where("_range < _last").unionByName(last).select("salesorder_id", "source", "transaction_date")

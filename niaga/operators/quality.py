@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from niaga.operators.documents import channel_statuses, status_milestones
@@ -116,17 +116,21 @@ REFERENCES = (
 )
 
 
+def _rows_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+
+
 def orphan_references(t: Tables) -> DataFrame:
     """Per reference, rows whose value names no row of the referenced table, and NULL values."""
     parts = []
     for name, table, column, target, key in REFERENCES:
-        ref = t[table].select(F.col(column).alias("_v"))
+        ref = t[table].groupBy(F.col(column).alias("_v")).agg(F.count("*").alias("_rows"))
         keys = t[target].select(F.col(key).alias("_v")).where(F.col("_v").isNotNull()).distinct()
         marked = ref.join(keys.withColumn("_known", F.lit(True)), "_v", "left")
         parts.append(
             marked.agg(
-                F.count(F.when(F.col("_v").isNotNull() & F.col("_known").isNull(), 1)).alias("orphans"),
-                F.count(F.when(F.col("_v").isNull(), 1)).alias("nulls"),
+                _rows_where(F.col("_v").isNotNull() & F.col("_known").isNull()).alias("orphans"),
+                _rows_where(F.col("_v").isNull()).alias("nulls"),
             ).select(F.lit(name).alias("reference"), "orphans", "nulls")
         )
     return reduce(DataFrame.unionByName, parts)

@@ -64,7 +64,7 @@ def _catalogue_rows(item: DataFrame) -> DataFrame:
 def _doc_cogs(item_movement: DataFrame, doc_numbers: DataFrame) -> DataFrame:
     """Cost of goods of the selected document numbers only."""
     postings = item_movement.join(doc_numbers.withColumnRenamed("doc_no", "trx_no"), "trx_no", "left_semi")
-    return cogs_by_transaction(postings).withColumnRenamed("trx_no", "doc_no")
+    return cogs_by_transaction(postings)
 
 
 def _with_dimensions(docs: DataFrame, t: Tables) -> DataFrame:
@@ -92,17 +92,18 @@ def _contacts(contact: DataFrame) -> DataFrame:
     )
 
 
-def _finish(lines: DataFrame, docs: DataFrame, t: Tables) -> DataFrame:
+def _finish(lines: DataFrame, docs: DataFrame, t: Tables, *more: str) -> DataFrame:
     """Shared tail of both branches: amounts, cost of goods, dimensions, column order.
 
     ``lines`` has one row per expanded line with ``doc_no``, the header
     columns and the document's store, channel and customer details;
     milestone columns are already present. ``docs`` are the selected
     document headers, used to narrow the ledger before its aggregation.
+    ``more`` names columns of ``lines`` to keep besides the report's own.
     """
-    amounts = with_line_amounts(lines, "doc_no")
-    with_dims = amounts.join(_doc_cogs(t.item_movement, docs.select("doc_no")), "doc_no", "left")
-    return with_dims.select(
+    amounts = with_line_amounts(lines, "doc_no", _doc_cogs(t.item_movement, docs.select("doc_no")))
+    return amounts.select(
+        *more,
         "doc_kind",
         "doc_line_id",
         F.col("transaction_date").alias("order_date"),
@@ -268,22 +269,27 @@ def sales_report_monthly_summary(t: Tables, period: ReportPeriod) -> DataFrame:
     """Per month, store, channel and branch: lines, documents and money from the sales report.
 
     Line amounts (net sales, line totals, prorated charges) add up over
-    lines. Cost of goods and gross profit belong to a document and repeat
-    on its lines, so lines are first reduced to one row per document
-    (number, and the header values that distinguish two headers sharing a
-    number), and those are then summed once each.
+    lines. Gross profit belongs to a document and repeats on its lines, so it
+    counts once per document id; cost of goods belongs to a document number
+    and counts once per number.
     """
-    rows = sales_report(t, period).withColumn("month", F.trunc(F.to_date("order_date"), "month"))
+    orders, order_docs = _order_lines(t, period)
+    invoices, invoice_docs = _invoice_lines(t, period)
+    rows = _finish(orders.withColumn("doc_id", F.col("salesorder_id")), order_docs, t, "doc_id").unionByName(
+        _finish(invoices.withColumn("doc_id", F.col("invoice_id")), invoice_docs, t, "doc_id")
+    )
     keys = ["month", "store_name", "channel_name", "doc_kind"]
-    per_doc = rows.groupBy(*keys, "order_no", "sub_total", "gross_profit", "cogs").agg(
-        F.count("*").alias("lines"),
-        F.sum("net_sales").alias("net_sales"),
-        F.sum("line_total").alias("line_total"),
-        F.sum("shipping_cost").alias("shipping_cost"),
+    added = ["lines", "net_sales", "line_total", "shipping_cost"]
+    rows = rows.withColumn("month", F.trunc(F.to_date("order_date"), "month")).withColumn("lines", F.lit(1))
+    per_doc = rows.groupBy(*keys, "order_no", "doc_id").agg(
+        *[F.sum(c).alias(c) for c in added], F.max("cogs").alias("cogs"), F.max("gross_profit").alias("gross_profit")
+    )
+    per_number = per_doc.groupBy(*keys, "order_no").agg(
+        *[F.sum(c).alias(c) for c in [*added, "gross_profit"]], F.max("cogs").alias("cogs")
     )
-    return per_doc.groupBy(*keys).agg(
+    return per_number.groupBy(*keys).agg(
         F.sum("lines").alias("lines"),
-        F.count_distinct("order_no").alias("documents"),
+        F.count("order_no").alias("documents"),
         F.sum("net_sales").cast("decimal(38,2)").alias("net_sales"),
         F.sum("line_total").cast("decimal(38,0)").alias("line_total"),
         F.sum("shipping_cost").cast("decimal(38,4)").alias("shipping_cost"),

@@ -304,19 +304,27 @@ def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     )
 
 
-def _overlay(t: Tables, order_ids=None) -> DataFrame:
-    overlay = label_overlay_latest(t.label_request)
-    return overlay if order_ids is None else order_batch(overlay, order_ids)
+def _overlay(t: Tables, order_ids, overlay: DataFrame | None) -> DataFrame:
+    """The batch with its overlay; given orders that have none keep NULL overlay fields."""
+    overlay = label_overlay_latest(t.label_request) if overlay is None else overlay
+    if order_ids is None:
+        return overlay
+    batch = order_batch(t.salesorder_header.select("salesorder_id"), order_ids).distinct()
+    return batch.join(overlay, "salesorder_id", "left")
 
 
-def shipping_labels(t: Tables, order_ids=None) -> DataFrame:
-    """Standard label lines for every order named in label requests, or for the given batch of them."""
-    return standard_label_lines(t, _overlay(t, order_ids))
+def shipping_labels(t: Tables, order_ids=None, overlay: DataFrame | None = None) -> DataFrame:
+    """Standard label lines for every order named in label requests, or for the given orders.
+
+    ``overlay`` replaces the latest label requests; it has their columns, one
+    row per order. A given order without an overlay prints no name or phone.
+    """
+    return standard_label_lines(t, _overlay(t, order_ids, overlay))
 
 
-def bundle_shipping_labels(t: Tables, order_ids=None) -> DataFrame:
-    """Bundle label lines for every order named in label requests, or for the given batch of them."""
-    return bundle_label_lines(t, _overlay(t, order_ids))
+def bundle_shipping_labels(t: Tables, order_ids=None, overlay: DataFrame | None = None) -> DataFrame:
+    """Bundle label lines, for the same orders and overlays as ``shipping_labels``."""
+    return bundle_label_lines(t, _overlay(t, order_ids, overlay))
 
 
 def label_batch_workload(t: Tables) -> DataFrame:

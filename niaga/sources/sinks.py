@@ -1,75 +1,10 @@
-"""Writing results: the partitioned sales report, keyed tables, checks and quarantines."""
+"""Writing results: keyed tables, checks and quarantines."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from niaga.operators.documents import ReportPeriod
-from niaga.session import checkpoint_root
-
-REPORT_PARTITION = "order_month"
-
-
-def _months(period: ReportPeriod) -> list[str]:
-    """The 'yyyy-MM' months the period touches, from its bounds alone."""
-    start = period.date_from.astimezone(dt.timezone.utc) if period.date_from.tzinfo else period.date_from
-    end = period.date_to.astimezone(dt.timezone.utc) if period.date_to.tzinfo else period.date_to
-    months, y, m = [], start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        months.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return months
-
-
-def _table_exists(df_reader, path: str) -> bool:
-    try:
-        df_reader.parquet(path).schema
-        return True
-    except Exception as err:  # absent table: first run
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def write_sales_report(report: DataFrame, path: str, period: ReportPeriod) -> None:
-    """Write a period's sales report into a table partitioned by order month.
-
-    A rerun for the same period replaces exactly that period's rows: rows
-    already in the touched months but outside the period's dates or
-    warehouses are carried over, and only the touched month partitions are
-    overwritten (dynamic partition overwrite). The merged rows are
-    checkpointed to the shared checkpoint folder first, which both cuts
-    the dependency on the table being replaced and means a failure before
-    the commit leaves every month as it was. Spark stages the new files
-    and swaps whole month partitions at commit, so no month is ever left
-    half written.
-    """
-    spark = report.sparkSession
-    checkpoint_root(spark)
-    months = _months(period)
-    fresh = report.withColumn(REPORT_PARTITION, F.date_format("order_date", "yyyy-MM"))
-    merged = fresh
-    if _table_exists(spark.read, path):
-        in_period = F.col("order_date").between(F.lit(period.date_from), F.lit(period.date_to)) & F.col(
-            "location_id"
-        ).isin(list(period.location_ids))
-        kept = (
-            spark.read.parquet(path)
-            .where(F.col(REPORT_PARTITION).isin(months) & ~F.coalesce(in_period, F.lit(False)))
-            .select(*fresh.columns)
-        )
-        merged = fresh.unionByName(kept).checkpoint()
-    (
-        merged.repartition(REPORT_PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(REPORT_PARTITION)
-        .parquet(path)
-    )
-
 
 def write_keyed_table(
     df: DataFrame, key: str, path: str, buckets: int | None = None, mode: str = "errorifexists"

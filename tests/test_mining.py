@@ -11,7 +11,7 @@ from builders import frame, ts
 from niaga.operators.approx import approx_lead_time_percentiles
 from niaga.operators.analytics import fulfilment_lead_times
 from niaga.operators.mining import customer_identity_clusters, stratified_order_sample
-from niaga.operators.models import cancellation_risk_model, item_demand_forecast, weekly_item_demand
+from niaga.operators.models import cancellation_risk_model, item_demand_forecast, last_full_week, weekly_item_demand
 from niaga.sources.tables import Tables
 
 
@@ -70,7 +70,7 @@ def test_stratified_sample_sizes_and_repeatability(spark, data_dir):
         per[r["source"]] += 1
     for source, n in sizes.items():
         target = max(1, int(0.01 * n + 0.5))
-        assert abs(per[source] - target) <= 0.1 * target, (source, per[source], target)
+        assert per[source] == target, (source, per[source], target)
     assert len({r["salesorder_id"] for r in rows}) == len(rows)
     again = {r["salesorder_id"] for r in stratified_order_sample(header, 0.01, seed=3).collect()}
     assert again == {r["salesorder_id"] for r in rows}
@@ -98,26 +98,33 @@ def test_percentiles_are_within_one_percent_rank(spark, data_dir):
             assert below - 0.01 * n - 1 <= q * n <= at_most + 0.01 * n + 1
 
 
-def test_forecast_matches_brute_force(spark, data_dir):
+def test_forecast_matches_week_by_week_smoothing(spark, data_dir):
     t = Tables.at(spark, os.path.join(data_dir, "sf0.01"))
-    weekly = weekly_item_demand(t.salesorder_header, t.salesorder_detail).collect()
-    origin = max(r["week"] for r in weekly)
+    weekly = weekly_item_demand(t.salesorder_header, t.salesorder_detail).where("week IS NOT NULL").collect()
+    origin = last_full_week(t.salesorder_header)
+    first = min(r["week"] for r in weekly)
     series = defaultdict(dict)
     for r in weekly:
         series[(r["item_id"], r["location_id"])][r["week"]] = r["units"]
     got = {(r["item_id"], r["location_id"], r["horizon"]): r["forecast_units"]
            for r in item_demand_forecast(t.salesorder_header, t.salesorder_detail).collect()}
-    expected = {}
+    assert len(got) == 4 * len(series)
     for key, weeks in series.items():
-        back = [weeks.get(origin - dt.timedelta(weeks=k), 0.0) for k in range(8)]
-        if not any((origin - w).days // 7 < 8 and w <= origin for w in weeks):
-            continue
-        level = sum(back) / 8
-        trend = (sum(back[:4]) / 4 - sum(back[4:]) / 4) / 4 * 0.5
+        once = twice = 0.0
+        for n in range((origin - first).days // 7 + 1):
+            once += 0.2 * (weeks.get(first + dt.timedelta(weeks=n), 0.0) - once)
+            twice += 0.2 * (once - twice)
         for h in range(1, 5):
-            expected[(*key, h)] = max(0.0, level + trend * h)
-    assert got.keys() == expected.keys()
-    assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+            assert abs(got[(*key, h)] - max(0.0, once + 0.125 * (once - twice) * h)) < 1e-6
+
+
+def test_forecast_keeps_series_that_stopped_selling(spark):
+    def order(i, day):
+        return dict(salesorder_id=i, location_id=1, is_paid=True, transaction_date=ts(f"{day} 10:00"))
+
+    header = frame(spark, "salesorder_header", [order(1, "2024-01-02"), order(2, "2025-12-01")])
+    detail = frame(spark, "salesorder_detail", [dict(salesorder_detail_id=i, salesorder_id=i, item_id=i, qty_in_base=5) for i in (1, 2)])
+    assert {r["item_id"] for r in item_demand_forecast(header, detail).collect()} == {1, 2}
 
 
 def _auc(rows):
@@ -133,7 +140,7 @@ def test_risk_model_scores_every_order_once(spark, data_dir):
     rows = scored.collect()
     assert len(rows) == t.salesorder_header.count() == len({r["salesorder_id"] for r in rows})
     assert all(0.0 <= r["cancel_probability"] <= 1.0 for r in rows)
-    assert {r["split"] for r in rows} == {"train", "holdout"}
+    assert {r["split"] for r in rows} == {"train", "holdout", "unpaid"}
 
 
 def test_risk_model_learns_a_planted_signal(spark):
@@ -149,7 +156,7 @@ def test_risk_model_learns_a_planted_signal(spark):
         src = 64 if rng.random() < 0.5 else 1
         cancel = rng.random() < (0.8 if (risky and src == 64) else 0.05)
         month = 1 + (i % 12)
-        headers.append(dict(salesorder_id=i, salesorder_no=f"T-{i}", store_id=1, source=src, is_cod=cod,
+        headers.append(dict(salesorder_id=i, salesorder_no=f"T-{i}", store_id=1, source=src, is_cod=cod, is_paid=True,
                             payment_method="COD" if cod else "NON COD", is_canceled=cancel, grand_total=100 + i % 7,
                             transaction_date=ts(f"2025-{month:02d}-10 10:00")))
     h = frame(spark, "salesorder_header", headers)

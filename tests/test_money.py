@@ -143,3 +143,35 @@ def test_invoice_lines_prorate_within_invoice_number(spark):
     rows = {r["invoice_detail_id"]: r for r in invoice_line_net_sales(ih, idl).collect()}
     assert rows[1]["shipping_cost"] == Decimal("10.0000") and rows[2]["shipping_cost"] == Decimal("30.0000")
     assert rows[1]["net_sales"] is None  # discount and tax are NULL on these lines
+
+
+def test_monthly_summary_counts_profit_per_document_and_cost_per_number(spark):
+    import datetime as dt
+
+    from builders import tables, ts
+    from niaga.jobs import DEFAULT_PERIOD
+    from niaga.plans.sales_report import sales_report_monthly_summary
+
+    # Two orders share a number with a ledger cost of 100; each has two lines.
+    def summary(*subtotals):
+        t = tables(
+            spark,
+            salesorder_header=[
+                dict(salesorder_id=i, salesorder_no="SP-1", source=1, store_id=1, location_id=1, is_paid=True,
+                     transaction_date=ts("2025-05-01 10:00"), sub_total=s, total_disc=0)
+                for i, s in enumerate(subtotals)
+            ],
+            salesorder_detail=[
+                dict(salesorder_detail_id=10 * i + k, salesorder_id=i, item_id=1, price=50, qty_in_base=1, disc_amount=0, tax_amount=0)
+                for i in range(len(subtotals)) for k in (1, 2)
+            ],
+            item=[dict(item_id=1, item_group_id=1, item_code="SKU-1", item_name="Shirt")],
+            store=[dict(store_id=1, store_name="Shop")],
+            item_movement=[dict(item_movement_id=1, trx_no="SP-1", invoice_detail_id=1, amount=-100)],
+        )
+        (row,) = sales_report_monthly_summary(t, DEFAULT_PERIOD).collect()
+        assert row["month"] == dt.date(2025, 5, 1) and row["lines"] == 4 and row["documents"] == 1
+        return int(row["cogs"]), int(row["gross_profit"])
+
+    assert summary(300, 400) == (100, 500)
+    assert summary(300, 300) == (100, 400)

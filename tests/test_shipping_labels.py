@@ -99,3 +99,21 @@ def test_explicit_batch_restricts_the_labels(spark, data_dir):
     }
     for labels in (shipping_labels(t, order_ids=ids), bundle_shipping_labels(t, order_ids=ids)):
         assert {r["order_no"] for r in labels.collect()} == numbers
+
+
+def test_given_order_without_a_request_prints_without_name_and_phone(spark):
+    t = _one_order(spark, [_line(1, 2)])
+    t.frames["label_request"] = t.label_request.limit(0)
+    assert shipping_labels(t).count() == 0
+    for labels in (shipping_labels(t, order_ids=[1]), bundle_shipping_labels(t, order_ids=[1])):
+        assert [(r["order_no"], r["customer_name"], r["phone"]) for r in labels.collect()] == [("77", None, None)]
+
+
+def test_own_overlay_replaces_the_requests(spark):
+    from niaga.sources.label_requests import label_overlay_latest
+    from pyspark.sql import functions as F
+
+    t = _one_order(spark, [_line(1, 2)])
+    # A masked name made up for the test.
+    overlay = label_overlay_latest(t.label_request).withColumn("masked_customer_name", F.lit("B***"))
+    assert [r["customer_name"] for r in shipping_labels(t, overlay=overlay).collect()] == ["B***"]
