@@ -14,7 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from niaga.operators import analytics, approx, catalog, documents, finance, labels, mining, models, picking, quality
+from niaga.operators import analytics, approx, catalog, documents, finance, labels, mining, models, picking, quality, stock
 from niaga.operators.documents import ReportPeriod
 from niaga.plans import sales_report as report
 from niaga.plans import shipping_labels as labels_plan
@@ -24,6 +24,7 @@ from niaga.sources.tables import Tables
 from niaga.streaming import hourly as hourly_stream
 from niaga.streaming import milestones as milestones_stream
 from niaga.streaming import overlay as overlay_stream
+from niaga.streaming.log_table import export_version
 
 UTC = dt.timezone.utc
 
@@ -51,6 +52,10 @@ def order_status_milestones(spark: SparkSession, root: str) -> DataFrame:
     return documents.status_milestones(_t(spark, root).salesorder_status)
 
 
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return documents.order_status_history(_t(spark, root).salesorder_status)
+
+
 def order_channel_status(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return documents.order_channel_status(t.salesorder_header, t.channel_status)
@@ -212,6 +217,16 @@ def shipping_labels(spark: SparkSession, root: str) -> DataFrame:
     return labels_plan.shipping_labels(_t(spark, root))
 
 
+def order_batch_labels(
+    spark: SparkSession, root: str, order_ids: DataFrame | None = None, overlay: DataFrame | None = None
+) -> DataFrame:
+    """Labels for a batch of orders, by default all; those without an overlay record print too."""
+    t = _t(spark, root)
+    if order_ids is None:
+        order_ids = t.salesorder_header.select("salesorder_id")
+    return labels_plan.shipping_labels(t, order_ids, overlay)
+
+
 def bundle_shipping_labels(spark: SparkSession, root: str) -> DataFrame:
     return labels_plan.bundle_shipping_labels(_t(spark, root))
 
@@ -288,6 +303,20 @@ def stock_on_hand_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.stock_on_hand_daily(_t(spark, root).item_movement)
 
 
+def bundle_margin(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.bundle_margin(t.salesorder_header, t.salesorder_detail, t.item)
+
+
+def reorder_plan(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    t = _t(spark, root)
+    return stock.reorder_plan(t.salesorder_header, t.salesorder_detail, t.item, t.item_movement, as_of)
+
+
+def stock_age_layers(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_age_layers(_t(spark, root).item_movement)
+
+
 # Data quality --------------------------------------------------------------
 
 def duplicate_order_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -337,22 +366,24 @@ def validate_tenant_tables(spark: SparkSession, root: str) -> DataFrame:
 # Streams -------------------------------------------------------------------
 # Each runs its stream over everything available now, then returns the
 # table it keeps. State and tables live under the session's shared
-# checkpoint folder, in a place fixed by the job and the table root, so a
-# second run resumes from the checkpoint instead of starting over.
+# checkpoint folder, in a place fixed by the job, the table root and the
+# version of its export, so a second run resumes from the checkpoint instead
+# of starting over, unless the export it has read was replaced.
 
-def _stream_base(spark: SparkSession, name: str, root: str) -> str:
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+def _stream_base(spark: SparkSession, name: str, root: str, table: str) -> str:
+    source = f"{root.rstrip('/')} {export_version(spark, root, table)}"
+    key = hashlib.sha1(source.encode()).hexdigest()[:12]
     return scratch_path(spark, "streams", f"{name}-{key}")
 
 
 def order_milestones_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_base(spark, "order_milestones", root)
+    base = _stream_base(spark, "order_milestones", root, "salesorder_status")
     milestones_stream.start_milestone_stream(spark, root, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return milestones_stream.milestone_table(spark, f"{base}/table")
 
 
 def status_events_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_base(spark, "status_events_hourly", root)
+    base = _stream_base(spark, "status_events_hourly", root, "salesorder_status")
     for q in hourly_stream.start_status_events_hourly(
         spark, root, f"{base}/table", f"{base}/late", f"{base}/checkpoint"
     ):
@@ -361,7 +392,7 @@ def status_events_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_request_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_base(spark, "label_overlay", root)
+    base = _stream_base(spark, "label_overlay", root, "label_request")
     overlay_stream.start_overlay_stream(
         spark, root, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint"
     ).awaitTermination()
@@ -369,7 +400,7 @@ def label_request_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def paid_orders_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = _stream_base(spark, "paid_orders_hourly", root)
+    base = _stream_base(spark, "paid_orders_hourly", root, "salesorder_header")
     hourly_stream.start_paid_orders_hourly(spark, root, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     return hourly_stream.paid_orders_hourly_table(spark, f"{base}/table")
 
@@ -393,6 +424,11 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return mining.customer_identity_clusters(_t(spark, root).contact)
 
 
+def customer_master(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return mining.customer_master(t.contact, t.salesorder_header)
+
+
 def stratified_order_sample(spark: SparkSession, root: str) -> DataFrame:
     return mining.stratified_order_sample(_t(spark, root).salesorder_header)
 

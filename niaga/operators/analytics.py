@@ -22,7 +22,7 @@ from niaga.operators.documents import (
     status_milestones,
     with_channel_status,
 )
-from niaga.operators.finance import order_gross_profit, with_line_amounts
+from niaga.operators.finance import item_unit_cost, order_gross_profit, with_line_amounts
 
 HOUR_MICROS = 3_600_000_000
 
@@ -142,6 +142,50 @@ def component_demand(header: DataFrame, detail: DataFrame, item: DataFrame) -> D
     return agg.withColumn("total_units", (F.col("direct_units") + F.col("bundle_units")).cast("decimal(38,8)"))
 
 
+def bundle_unit_costs(item: DataFrame) -> DataFrame:
+    """Per bundle, the cost of its components; NULL if one of them has no cost record."""
+    costs = item.select(F.col("item_id").alias("item_id_bundle"), item_unit_cost().alias("_cost"))
+    parts = bundle_components(item).select("item_id", "item_id_bundle", "qty").join(costs, "item_id_bundle")
+    return parts.groupBy("item_id").agg(
+        F.when(F.every(F.col("_cost").isNotNull()), F.sum(F.col("qty") * F.col("_cost"))).cast("decimal(20,8)").alias("unit_cost")
+    )
+
+
+def bundle_margin(header: DataFrame, detail: DataFrame, item: DataFrame) -> DataFrame:
+    """Per bundle and month of paid, uncancelled orders: net sales against the average cost of the components.
+
+    Margins cover only lines that have both. A bundle's unit cost is the same
+    for all its lines, so quantities are summed first and multiplied once.
+    """
+    orders = header.select(
+        "salesorder_id", "salesorder_no", "is_paid", "is_canceled", month_of(F.col("transaction_date")).alias("month"),
+        "add_disc", "add_fee", "service_fee", "shipping_cost", "insurance_cost",
+    )
+    lines = detail.select("salesorder_id", "item_id", "price", "qty_in_base", "disc_amount", "tax_amount")
+    priced = paid_active(with_line_amounts(lines.join(orders, "salesorder_id"), "salesorder_no"))
+    both = F.col("net_sales").isNotNull() & F.col("qty_in_base").isNotNull()
+    sums = priced.groupBy("month", "item_id").agg(
+        F.count("*").alias("lines"),
+        F.count(F.when(both, 1)).alias("_both"),
+        F.sum("net_sales").alias("net_sales"),
+        F.sum("qty_in_base").cast("decimal(17,4)").alias("_qty"),
+        F.sum(F.when(both, F.col("net_sales"))).cast("decimal(25,2)").alias("_net_both"),
+        F.sum(F.when(both, F.col("qty_in_base"))).cast("decimal(17,4)").alias("_qty_both"),
+    )
+    bundles = item.where(F.col("is_bundle")).select("item_id").join(bundle_unit_costs(item), "item_id", "left")
+    # These widths let each product keep its twelve places.
+    cost_both = (F.col("unit_cost") * F.col("_qty_both")).cast("decimal(37,12)")
+    return sums.join(bundles, "item_id").select(
+        "month",
+        "item_id",
+        "lines",
+        F.when(F.col("unit_cost").isNotNull(), F.col("_both")).otherwise(0).alias("costed_lines"),
+        F.col("net_sales").cast("decimal(38,2)").alias("net_sales"),
+        F.round(F.col("unit_cost") * F.col("_qty"), 4).cast("decimal(38,4)").alias("component_cost"),
+        F.round(F.col("_net_both") - cost_both, 4).cast("decimal(38,4)").alias("margin"),
+    )
+
+
 def fulfilment_lead_times(header: DataFrame, status: DataFrame) -> DataFrame:
     """Per order, hours between the paid, pick, pack, ready-to-ship and shipped milestones."""
     ms = status_milestones(status.join(header.select("salesorder_id"), "salesorder_id", "left_semi"))

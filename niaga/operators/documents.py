@@ -8,7 +8,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from niaga.functions.text import express_flag
@@ -66,6 +66,56 @@ def status_milestones(status: DataFrame, codes: dict[str, str] | None = None) ->
     return status.groupBy("salesorder_id").agg(*aggs)
 
 
+
+def order_status_history(status: DataFrame) -> DataFrame:
+    """Each order's timeline: one row per period of one status, with no gaps or overlaps.
+
+    Events count in order of time, those at one time by code; repeated events
+    change nothing. A period ends where the next begins, the last one never.
+
+    Changes of status are found within each day of an order. The days are then
+    put in order to carry the status, the number of periods and the next
+    change across them, so an order with very many events is spread over
+    tasks by day.
+    """
+    day = ["salesorder_id", "_day"]
+    in_day = Window.partitionBy(*day).orderBy("created_date", "action_id")
+    events = status.where(F.col("created_date").isNotNull()).select(
+        "salesorder_id", "action_id", "created_date", F.to_date("created_date").alias("_day")
+    )
+    changes = events.withColumn("_before", F.lag("action_id").over(in_day)).where("_before IS NULL OR _before <> action_id")
+    event = F.struct("created_date", "action_id")
+    days = changes.groupBy(*day).agg(
+        F.min(event).alias("_first"),
+        F.max(event)["action_id"].alias("_last"),
+        F.count("_before").alias("_later"),
+        F.min(F.when(F.col("_before").isNotNull(), F.col("created_date"))).alias("_second_at"),
+    )
+    by_day = Window.partitionBy("salesorder_id").orderBy("_day")
+    goes_on = F.coalesce(F.lag("_last").over(by_day) == F.col("_first.action_id"), F.lit(False))
+    days = days.withColumn("_goes_on", goes_on).select(
+        "*",
+        (F.col("_later") + F.when(F.col("_goes_on"), 0).otherwise(1)).alias("_periods"),
+        F.when(F.col("_goes_on"), F.col("_second_at")).otherwise(F.col("_first.created_date")).alias("_starts_at"),
+    )
+    back = Window.partitionBy("salesorder_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.sum("_periods").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(
+        *day,
+        "_goes_on",
+        F.coalesce(earlier, F.lit(0)).alias("_earlier"),
+        F.last("_starts_at", ignorenulls=True).over(back).alias("_next_at"),
+    )
+    starts = changes.join(days, day).where("_before IS NOT NULL OR NOT _goes_on")
+    return starts.select(
+        "salesorder_id",
+        (F.col("_earlier") + F.row_number().over(in_day)).cast("int").alias("period_no"),
+        "action_id",
+        F.col("created_date").alias("valid_from"),
+        F.coalesce(F.lead("created_date").over(in_day), F.col("_next_at")).alias("valid_to"),
+    )
+
+
 def channel_statuses(channel_status: DataFrame) -> DataFrame:
     """The mapping table, one row per (source, channel_status).
 

@@ -10,7 +10,7 @@ that share a number share one total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from niaga.functions import exact
@@ -32,6 +32,16 @@ def cogs_by_transaction(item_movement: DataFrame) -> DataFrame:
     )
 
 
+def item_unit_cost() -> Column:
+    """Sum of an item's cost records; NULL without any."""
+    cost_type = "decimal(19,4)"
+    return F.aggregate(
+        F.filter("average_costs", lambda c: c.isNotNull()),
+        F.lit(None).cast(cost_type),
+        lambda acc, c: (F.coalesce(acc, F.lit(0).cast(cost_type)) + c).cast(cost_type),
+    )
+
+
 def line_average_cost(detail: DataFrame, item: DataFrame) -> DataFrame:
     """Average-cost value of each order line: sum over the item's cost records of cost x quantity.
 
@@ -39,15 +49,7 @@ def line_average_cost(detail: DataFrame, item: DataFrame) -> DataFrame:
     ``decimal(18,4)`` quantity is exact at eight places (a wider operand
     would make Spark drop scale).
     """
-    cost_type = "decimal(19,4)"
-    costs = item.select(
-        "item_id",
-        F.aggregate(
-            F.filter("average_costs", lambda c: c.isNotNull()),
-            F.lit(None).cast(cost_type),
-            lambda acc, c: (F.coalesce(acc, F.lit(0).cast(cost_type)) + c).cast(cost_type),
-        ).alias("cost_sum"),
-    )
+    costs = item.select("item_id", item_unit_cost().alias("cost_sum"))
     lines = detail.select("salesorder_detail_id", "item_id", "qty_in_base")
     return lines.join(costs, "item_id", "left").select(
         "salesorder_detail_id",

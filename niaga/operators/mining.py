@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from niaga.operators.joins import left_join_grouped
@@ -46,15 +46,23 @@ def frequent_item_pairs(
     )
 
 
+def normal_email() -> Column:
+    """A contact's email, trimmed and in lower case; NULL if nothing is left."""
+    return F.nullif(F.lower(F.trim(F.col("email"))), F.lit(""))
+
+
+def normal_phone() -> Column:
+    """The digits of a contact's phone number; NULL if there are none."""
+    return F.nullif(F.regexp_replace(F.col("phone"), "[^0-9]", ""), F.lit(""))
+
+
 def contact_identity_keys(contact: DataFrame) -> DataFrame:
     """Normalised identity keys of each contact: trimmed lower-case email, phone digits."""
-    email = F.lower(F.trim(F.col("email")))
-    phone = F.regexp_replace(F.col("phone"), "[^0-9]", "")
     keys = contact.select(
         "contact_id",
         F.array(
-            F.when(email != F.lit(""), F.concat(F.lit("e:"), email)),
-            F.when(phone != F.lit(""), F.concat(F.lit("p:"), phone)),
+            F.concat(F.lit("e:"), normal_email()),
+            F.concat(F.lit("p:"), normal_phone()),
         ).alias("keys"),
     )
     return keys.select("contact_id", F.explode("keys").alias("key")).where(F.col("key").isNotNull()).distinct()
@@ -114,6 +122,38 @@ def customer_identity_clusters(contact: DataFrame) -> DataFrame:
     )
 
 
+def customer_master(contact: DataFrame, header: DataFrame) -> DataFrame:
+    """One record per customer: all contact ids, the best contact details and the order history.
+
+    Contacts that share an email or phone, directly or in a chain, are one
+    customer. Each detail comes from the contact that ordered last among those
+    that have it; address and city come from the same contact.
+    """
+    orders = header.groupBy("contact_id").agg(F.count("*").alias("_orders"), F.max("transaction_date").alias("_last"))
+    details = contact.select(
+        "contact_id", "contact_name", normal_email().alias("email"), normal_phone().alias("phone"), "s_address", "s_city"
+    )
+    clusters = customer_identity_clusters(contact).select("contact_id", F.col("cluster_id").alias("customer_id"))
+    members = clusters.join(details, "contact_id").join(orders, "contact_id", "left")
+    # Contacts without orders rank below all others.
+    rank = F.struct("_last", "contact_id")
+
+    def best(value: str | Column, has: Column) -> Column:
+        return F.max_by(value, F.when(has, rank))
+
+    address = best(F.struct("s_address", "s_city"), F.trim("s_address") != F.lit(""))
+    return members.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list("contact_id")).alias("contact_ids"),
+        F.max_by("contact_name", rank).alias("contact_name"),
+        best("email", F.col("email").isNotNull()).alias("email"),
+        best("phone", F.col("phone").isNotNull()).alias("phone"),
+        address["s_address"].alias("address"),
+        address["s_city"].alias("city"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).alias("orders"),
+        F.max("_last").alias("last_order_at"),
+    )
+
+
 # Equal ranges of draws whose orders are counted to find where a channel's sample ends.
 DRAW_RANGES = 1 << 16
 

@@ -39,6 +39,17 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
+def export_version(spark: SparkSession, root: str, name: str) -> str:
+    """A text that changes when a table stored as one file is replaced.
+
+    A stream reads a file once, whatever is written under its name later. A
+    table stored as a folder gains files instead, and its version stays.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return f"{status.getModificationTime()} {status.getLen()}" if status.isFile() else ""
+
+
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch's rows to a log table, tagged with the batch id."""
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)

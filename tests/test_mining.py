@@ -10,7 +10,7 @@ from collections import defaultdict
 from builders import frame, ts
 from niaga.operators.approx import approx_lead_time_percentiles
 from niaga.operators.analytics import fulfilment_lead_times
-from niaga.operators.mining import customer_identity_clusters, stratified_order_sample
+from niaga.operators.mining import customer_identity_clusters, customer_master, stratified_order_sample
 from niaga.operators.models import cancellation_risk_model, item_demand_forecast, last_full_week, weekly_item_demand
 from niaga.sources.tables import Tables
 
@@ -188,3 +188,26 @@ def test_identity_clusters_settle_long_chains(spark):
     want = _union_find_clusters(rows)
     assert got == want
     assert sorted({v for v in want.values()}) == sorted({(min(ids[:40]), 40), (min(ids[40:]), 40)})
+
+
+def test_customer_master_takes_each_detail_from_the_latest_buyer_that_has_it(spark):
+    # Contacts 1 to 3 are made up as one customer, linked by email and then phone.
+    contact = frame(spark, "contact", [
+        dict(contact_id=1, contact_name="Old", email="a@example.test", phone=None, s_address="Street 1", s_city="X"),
+        dict(contact_id=2, contact_name="New", email=" A@example.test", phone="+62 1", s_address="  ", s_city="Y"),
+        dict(contact_id=3, contact_name="Silent", email=None, phone="621", s_address="Street 3", s_city=None),
+        dict(contact_id=4, contact_name="Alone", email=" ", phone="-"),
+    ])
+    header = frame(spark, "salesorder_header", [
+        dict(salesorder_id=10, contact_id=1, transaction_date=ts("2025-01-01 00:00")),
+        dict(salesorder_id=11, contact_id=1, transaction_date=ts("2025-01-02 00:00")),
+        dict(salesorder_id=12, contact_id=2, transaction_date=ts("2025-02-01 00:00")),
+        dict(salesorder_id=13, contact_id=None, transaction_date=ts("2025-03-01 00:00")),
+        dict(salesorder_id=14, contact_id=99, transaction_date=ts("2025-03-01 00:00")),
+    ])
+    got = {r.customer_id: r for r in customer_master(contact, header).collect()}
+    one, alone = got[1], got[4]
+    assert len(got) == 2
+    assert tuple(one)[:8] == (1, [1, 2, 3], "New", "a@example.test", "621", "Street 1", "X", 3)
+    assert one.last_order_at == dt.datetime(2025, 2, 1)
+    assert tuple(alone) == (4, [4], "Alone", None, None, None, None, 0, None)

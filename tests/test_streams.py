@@ -5,11 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from niaga import jobs
 from niaga.sources import label_requests
+from niaga.sources.schemas import TABLE_SCHEMAS
 from niaga.sources.tables import Tables
 from niaga.streaming import milestones, overlay
 
+from builders import ts
 from oracle_compare import spark_rows
 
 
@@ -39,3 +45,17 @@ def test_overlay_stream_equals_latest_overlay(spark, data_dir):
     bad = overlay.quarantine_table(spark, f"{base}/q").count()
     _, quarantine = label_requests.decode_label_requests(Tables.at(spark, root).label_request)
     assert bad == quarantine.count()
+
+
+def test_stream_starts_anew_when_its_export_is_replaced(spark, tmp_path):
+    def export(rows):
+        table = pa.Table.from_pylist(
+            [dict(salesorder_id=i, action_id="120", created_date=ts("2025-01-01 00:00"), received_at=ts("2025-01-01 00:00")) for i in rows],
+            to_arrow_schema(TABLE_SCHEMAS["salesorder_status"]),
+        )
+        pq.write_table(table, tmp_path / "salesorder_status.parquet")
+
+    export(range(2))
+    assert jobs.order_milestones_stream(spark, str(tmp_path)).count() == 2
+    export(range(10, 15))
+    assert spark_rows(jobs.order_milestones_stream(spark, str(tmp_path))) == spark_rows(jobs.order_status_milestones(spark, str(tmp_path)))
