@@ -24,10 +24,25 @@ BASE_RULES = [
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 ]
+# What may stand between the lines of a key: white space, escaped line ends, quotes and marks of comments.
+GAP = r"""(?:\\[nrt]|[\s"'>#*,;|+\\])*+"""
+BLANK_LINE = r"[^\S\n]*+\n[^\S\n]*+\n"
+# A short word is a line of a key only if it is padded or fills the line, and no blank line stands before it.
+KEY_LINE = (
+    rf"(?:{GAP}[A-Za-z0-9+/]{{16,}}+=*+"
+    rf"|(?!{BLANK_LINE}){GAP}=?[A-Za-z0-9+/]++(?:={{1,2}}(?![A-Za-z0-9+/=])|(?=[\x20\t\r\"']*+(?:\\[nr]|\n|\z))))"
+)
+KEY_NAME = r"[A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+# Up to the END line if that is the next such mark; otherwise header fields and the lines of the key that follow.
+PRIVATE_KEY = (
+    rf"-----BEGIN\x20{KEY_NAME}"
+    rf"(?:(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END\x20{KEY_NAME}"
+    rf"|(?:{GAP}[A-Za-z][A-Za-z0-9-]*+:\x20[^\n\\]*+)*+(?:[^\S\n]*+\n(?=[^\S\n]*+\n))?+{KEY_LINE}++)?+"
+)
 # Public formats of tokens and keys that name themselves by a fixed beginning.
 RULES = [
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("platform_token", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 ]

@@ -78,6 +78,28 @@ def test_redaction(odd_documents):
     assert without_secrets(odd_documents).count() == odd_documents.count()
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # The keys are made up for the test: random characters in the form of key files.
+    draw = random.Random(3)
+    lines = ["".join(draw.choices("ABCDEFGHabcdefgh0123456789+/", k=64)) for _ in range(20)] + ["Qx7+aB9="]
+    body = "\n".join(lines)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    pgp = "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1\n\n" + body + "\n=aB3d\n"
+    sealed = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    escaped = "\\n".join([begin, *lines])
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{sealed}{body}\n{end}", pgp + "-----END PGP PRIVATE KEY BLOCK-----",
+            escaped + "\\n" + end, f"{begin} {' '.join(lines)} {end}", begin + "\n> " + "\n> ".join(lines) + "\n> " + end,
+            # Without an END line.
+            f"{begin}\n{body}", f"{begin}\n{sealed}{body}", pgp.rstrip(), escaped, f"{begin} {' '.join(lines)}",
+            f"{begin}\r\n" + "\r\n".join(lines), begin, f"{begin}\n" + "A" * 200000, f"{begin}\n" + "Ab12\n" * 20000 + "Ab12"]
+    texts = [f"Before it. {key}\n\nAfter it - all of this stays." for key in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in without_secrets(docs).collect()}
+    assert left == {i: "Before it. <secret>\n\nAfter it - all of this stays." for i in range(len(keys))}
+    two = spark.createDataFrame([(1, f"{begin}\n{body}\n\nRegards\nand more\n{keys[0]}\nlast words")], "doc_id long, text string")
+    assert without_secrets(two).first().text == "<secret>\n\nRegards\nand more\n<secret>\nlast words"
+
+
 def test_reliable_labelers_are_believed():
     counts = {(1, 1, 0): 80, (-1, -1, 0): 100, (1, -1, 0): 3, (-1, 1, 1): 4}
     learned = pii.estimate_reliabilities(counts)
