@@ -42,7 +42,28 @@ BASE_RULES = [
     Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15)),
 ]
 BASE_KINDS = [rule.kind for rule in BASE_RULES]
-NUMBER = r"(?<![0-9A-Za-z.])[0-9(][\x20().0-9/-]{5,40}[0-9](?![0-9A-Za-z])"
+DIGITS = r"[0-9]++(?![A-Za-z])"
+# Seven or more digits can be a number of their own. Written without spaces, they are one if as many digits follow.
+MORE = r"(?=(?:[\x20()./-]*+[0-9]){7})"
+ENDED = rf"(?<=[0-9]{'[.-]?[0-9]' * 6})(?=[).-]*+[\x20/(]){MORE}"
+ENDED_SLASHED = rf"(?<=[0-9]{'[./-]?[0-9]' * 6})(?=[).-]*+[\x20(]){MORE}"
+# Customary groups with spaces between, which say where a number ends if another one follows: cards and phones.
+GROUPED = (
+    r"(?:[3-6][0-9]{3}(?:\x20[0-9]{4}){3}|0[1-9](?:\x20[0-9]{2}){4}|[5-9][0-9]{2}(?:\x20[0-9]{3}){2}"
+    r"|[0-9]{2,3}\x20[0-9]{2,4}\x20[0-9]{4}|[0-9]{4}\x20[0-9]{3}\x20[0-9]{3,4}|0[0-9]{1,4}\x20[0-9]{5,6})(?![0-9A-Za-z])"
+)
+# A single number, also where several stand side by side: customary groups before another number; seven or more digits
+# up to a slash or bracket, with a short extension after the last one; or groups that slashes and brackets join.
+NUMBER = (
+    r"(?:(?<![0-9A-Za-z.])|(?<=[0-9])(?=\())(?=[\x20().0-9/-]{7})(?:"
+    rf"{GROUPED}(?=\x20++(?:{GROUPED}|[0-9]{{7}}|\())"
+    r"|(?=(?:[0-9]{1,4}\x20?(?=\())?\(?(?:[0-9][\x20).-]*+){7})"
+    rf"(?:[0-9]{{1,4}}\x20?(?=\())?\(?{DIGITS}(?:(?!{ENDED})[\x20).-]++{DIGITS})*+"
+    r"(?:/[0-9]{1,6}+(?![0-9A-Za-z]|[\x20()./-]*+[0-9]))?+"
+    rf"|\(?{DIGITS}(?:(?!{ENDED}|{ENDED_SLASHED})[\x20()./-]++{DIGITS})*+)"
+)
+# Shorter matches, in characters, are what is left beside other numbers.
+SHORTEST = 7
 KIND = "number"
 # Words before a number that tell whether it is likely to belong to a person.
 PERSONAL = (
@@ -85,7 +106,8 @@ def _candidates(text: Column, matches: Column, base: Column) -> Column:
 
     apart = F.filter(
         places(text, matches, NUMBER),
-        lambda p: ~F.exists(base, lambda b: (b["start"] < p["end"]) & (b["end"] > p["start"])),
+        lambda p: (F.length(p["match"]) >= SHORTEST)
+        & ~F.exists(base, lambda b: (b["start"] < p["end"]) & (b["end"] > p["start"])),
     )
     return F.transform(apart, described).cast(f"array<{CANDIDATE}>")
 

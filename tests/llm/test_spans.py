@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from niaga.llm import pii, secrets
 from niaga.llm.secrets import RULES, find_secrets, secret_report, without_secrets
 from niaga.session import Scratch
@@ -100,6 +102,28 @@ def test_no_part_of_a_private_key_is_left(spark):
     assert without_secrets(two).first().text == "<secret>\n\nRegards\nand more\n<secret>\nlast words"
 
 
+def test_numbers_side_by_side_are_single_ones(spark):
+    # All numbers are made up for the test.
+    lists = [["030 1234567", " / ", "030 7654321"], ["(212) 555-0187", " ", "(212) 555-0188", " ", "(212) 555-0189"],
+             ["123456780", " ", "223456781", " ", "323456782"], ["030/1234567", " / ", "030/7654321"],
+             ["212-555-0187", "   ", "212-555-0188"], ["01 23 45 67 89", " ", "01 23 45 67 90", " ", "01 23 45 67 91"],
+             ["12345678", "/", "12345679", "/", "12345670"], ["1 (212) 555-0187", " ", "1 (212) 555-0188"],
+             # Single numbers stay whole.
+             ["030/1234567"], ["030 1234567/68"], ["21/815/08150"], ["3704 0044 0532 0130 00"], ["0049 (0)30 1234567"]]
+    texts = [(i, "phone " + "".join(parts) + " and so on") for i, parts in enumerate(lists)]
+    # Enough plain cases for the labelers to be told apart.
+    texts += [(100 + i, f"Please call 030 55512{i:02} today") for i in range(60)]
+    texts += [(200 + i, f"see page 2001-{i:02} of it") for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    matches = F.regexp_extract_all("text", F.lit(pii.NUMBER), F.lit(0))
+    found = {r.doc_id: r.matches for r in docs.select("doc_id", matches.alias("matches")).collect()}
+    assert [found[i] for i in range(len(lists))] == [parts[::2] for parts in lists]
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in pii.find_personal_data(docs).collect()}
+    for i in (0, 1, 3):
+        text = texts[i][1]
+        assert [text[start:end] for start, end in spans[i]] == lists[i][::2]
+
+
 def test_reliable_labelers_are_believed():
     counts = {(1, 1, 0): 80, (-1, -1, 0): 100, (1, -1, 0): 3, (-1, 1, 1): 4}
     learned = pii.estimate_reliabilities(counts)
