@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from niaga.llm import byte_bpe, code_search, decontamination, licences, pii, secrets, simhash, token_counts, toxicity, warc
+from niaga.llm import (
+    byte_bpe,
+    code_search,
+    decontamination,
+    divergence,
+    jaccard,
+    licences,
+    pii,
+    resampling,
+    secrets,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 from niaga.sources.tables import table_path
 
 PIECES = "piece_bpe_32k.model"
@@ -79,3 +93,18 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence statements of every document."""
     return licences.licence_statements(_table(spark, root, "documents"), keep=["doc_id"])
+
+
+def vocabulary_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's vocabulary lies from its language's other sources, and the terms that it over-uses."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A weighted draw of the documents that resemble the benchmark texts."""
+    return resampling.importance_draw(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word shingles."""
+    return jaccard.similar_document_groups(_table(spark, root, "documents"))
