@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -35,6 +35,8 @@ from niaga.session import Scratch
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Sets that may hold a shingle for it to count as a rare one.
 RARE = 32
+# Columns that hold a set's sketch.
+SKETCH = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def mixed(*parts: np.ndarray | int) -> np.ndarray:
@@ -125,64 +127,69 @@ def prefix_keys(n: int, shared: np.ndarray, holders: np.ndarray, percent: int) -
     return np.unique(np.concatenate(keys))
 
 
+def sketch(shared: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of the shingles falls on it.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    odd = np.bincount((shared >> np.uint64(8)).astype(np.uint8), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def key_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """(key, set, n, common) from rows (set, n, shared, holders)."""
+    """(key, set, n, own, sketch) from rows (set, n, shared, holders); ``own`` counts what no other set holds."""
     for batch in batches:
         sets, sizes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         shared, holders = ([x.values.to_numpy() for x in batch.column(i)] for i in (2, 3))
-        keys = [prefix_keys(int(n), s.view(np.uint64), h, percent) for n, s, h in zip(sizes, shared, holders)]
+        shared = [s.view(np.uint64) for s in shared]
+        keys = [prefix_keys(int(n), s, h, percent) for n, s, h in zip(sizes, shared, holders)]
         times = [len(k) for k in keys]
+        own = sizes - np.array([len(s) for s in shared], np.int64)
+        bits = np.array([sketch(s) for s in shared], np.int64).reshape(-1, len(SKETCH))
         columns = [np.concatenate([*keys, np.empty(0, np.uint64)]).view(np.int64)]
-        columns += [np.repeat(x, times) for x in (sets, sizes, np.array([len(s) for s in shared], np.int64))]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set", "n", "common"])
-
-
-def similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` with this overlap have a Jaccard similarity of ``percent`` or more."""
-    return overlap * (100 + percent) >= (a + b) * percent
+        columns += [np.repeat(x, times) for x in (sets, sizes, own, *bits.T)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set", "n", "own", *SKETCH])
 
 
 def set_links(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Edges (a, b) whose connected components are those of all pairs of enough similarity.
 
-    ``sets`` has ``set``, ``n`` and all ``shingles``, one row for each distinct set.
+    ``sets`` has ``set``, ``n`` and all ``shingles`` of each set; a set may come twice.
     """
     rows = sets.select("set", F.explode("shingles").alias("shingle"))
     holders = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = rows.join(holders, "shingle").groupBy("set").agg(
-        F.collect_list(F.struct("shingle", "holders")).alias("of")
-    )
-    known = shared.join(sets.select("set", "n"), "set").select("set", "n", "of.shingle", "of.holders")
-    keys = scratch.keep(known.mapInArrow(lambda b: key_rows(b, percent), "key long, set long, n long, common long"), "keys")
-
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
+    shared = rows.join(holders, "shingle").groupBy("set").agg(F.collect_set(F.struct("shingle", "holders")).alias("of"))
+    known = shared.join(sets.select("set", "n").distinct(), "set").select("set", "n", "of.shingle", "of.holders")
+    schema = ", ".join(f"{c} long" for c in ("key", "set", "n", "own", *SKETCH))
+    keys = scratch.keep(known.mapInArrow(lambda b: key_rows(b, percent), schema), "keys")
+
+    def pairs(joined: DataFrame) -> DataFrame:
+        """The pairs (a, b) of sets x and y that do not differ too much for all that is known of them."""
+        differ = F.col("x.own") + F.col("y.own")
+        for bits in SKETCH:
+            differ += F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}")))
+        close = differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
+        ends = F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")
+        return joined.where("x.set <> y.set").where(close).select(*ends).distinct()
+
+    def verified(found: DataFrame, name: str) -> DataFrame:
         sides = [sets.select(F.col("set").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab"]
         overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        linked = similar(overlap, F.size("a_shingles"), F.size("b_shingles"), percent)
-        return scratch.keep(pairs.join(sides[0], "a").join(sides[1], "b").where(linked).select("a", "b"), name)
-
-    def promising(a: str, b: str) -> Column:
-        most = F.least(f"{a}.common", f"{b}.common")
-        ordered = [f(F.col(f"{a}.set"), F.col(f"{b}.set")) for f in (F.least, F.greatest)]
-        return similar(most, F.col(f"{a}.n"), F.col(f"{b}.n"), percent), ordered[0].alias("a"), ordered[1].alias("b")
+        linked = overlap * (100 + percent) >= (F.size("a_shingles") + F.size("b_shingles")) * percent
+        return scratch.keep(found.join(sides[0], "a").join(sides[1], "b").where(linked).select("a", "b"), name)
 
     # The set with the fewest shingles of its own is likely the one that the others were copied from.
-    item = F.struct((F.col("n") - F.col("common")).alias("own"), "set", "n", "common")
-    hubs = keys.groupBy("key").agg(F.min(item).alias("hub"), F.count("*").alias("sets")).where("sets > 1").select("key", "hub.*")
-    test, a, b = promising("x", "hub")
-    first = keys.alias("x").join(hubs.alias("hub"), "key").where("x.set <> hub.set").where(test).select(a, b).distinct()
-    first = scratch.keep(first, "first-pairs")
-    links = verified(first, "first-links")
+    hub = F.min(F.struct("own", "set", "n", *SKETCH)).alias("hub")
+    hubs = keys.groupBy("key").agg(hub, F.count("*").alias("sets")).where("sets > 1").select("key", "hub.*")
+    links = verified(pairs(keys.alias("x").join(hubs.alias("y"), "key")), "first-links")
 
     groups = components(links, Scratch.new(sets.sparkSession, "similar-sets")).select(F.col("node").alias("set"), "root")
     placed = keys.join(groups, "set", "left").withColumn("root", F.coalesce("root", "set"))
     counted = placed.groupBy("key", "root").agg(F.count("*").alias("sets"))
     main = counted.groupBy("key").agg(F.max_by("root", "sets").alias("main"), F.count("*").alias("groups"))
     placed = scratch.keep(placed.join(main.where("groups > 1").select("key", "main"), "key"), "apart")
-    test, a, b = promising("x", "y")
-    second = placed.where("root <> main").alias("x").join(placed.alias("y"), "key").where("x.root <> y.root").where(test)
-    second = scratch.keep(second.select(a, b).distinct().join(first, ["a", "b"], "left_anti"), "second-pairs")
-    return links.union(verified(second, "second-links"))
+    apart = placed.where("root <> main").alias("x").join(placed.alias("y"), "key").where("x.root <> y.root")
+    return links.union(verified(pairs(apart), "second-links"))
 
 
 def similar_document_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -197,8 +204,8 @@ def similar_document_groups(docs: DataFrame, shingle_words: int = 5, percent: in
     empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     scratch = Scratch.new(docs.sparkSession, "similar-documents")
-    # A sample a quarter larger than the allowance: most sets without a partner show it there.
-    share = 1.25 * (100 - percent) / 100
+    # A sample half as large again as the allowance: most sets without a partner show it there.
+    share = 1.5 * (100 - percent) / 100
     sets = scratch.keep(with_shingles(docs, shingle_words, share, ["doc_id"]), "sets")
 
     holders = sets.select("set", F.explode("shingles").alias("shingle")).groupBy("shingle")
@@ -209,7 +216,7 @@ def similar_document_groups(docs: DataFrame, shingle_words: int = 5, percent: in
     open_ = scratch.keep(open_.select("set", "doc_id"), "open")
 
     texts = docs.select("doc_id", "text").join(open_.select("doc_id"), "doc_id", "left_semi")
-    whole = scratch.keep(with_shingles(texts, shingle_words, 1.0, []).dropDuplicates(["set"]), "whole-sets")
+    whole = scratch.keep(with_shingles(texts, shingle_words, 1.0, []), "whole-sets")
     groups = components(set_links(whole, percent, scratch), scratch).select(F.col("node").alias("set"), "root")
 
     ids = distinct.select("set", "doc_id").join(groups, "set", "left").withColumn("root", F.coalesce("root", "set"))
