@@ -68,24 +68,31 @@ def payment_type(payment_method: Column, is_cod: Column) -> Column:
     )
 
 
+_MALFORMED = "_malformed"
+_STRICT_JSON = {"columnNameOfCorruptRecord": _MALFORMED, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EXTRA_INFO_SCHEMA = T.StructType(
     [T.StructField(COD_CHECK_KEY, T.StringType()), T.StructField(PICKUP_CODE_KEY, T.StringType())]
 )
 
 
-def strict_json(text: Column) -> Column:
-    """Whether a text is one JSON value and nothing else.
+def json_value(text: Column, value_type: str) -> Column:
+    """A text's JSON value as ``value_type``; NULL unless the text is one JSON value of that type and nothing else.
 
-    Spark's parser stops after the first value; within an object and within
-    an array, anything after the value is an error.
+    Keys may be repeated (the last one counts). Spark's parser stops after the
+    first value of a text; within an object and within an array, anything after
+    the value is an error.
     """
-    within = [F.concat(F.lit('{"v":'), text, F.lit("}")), F.concat(F.lit("["), text, F.lit("]"))]
-    return F.try_parse_json(within[0]).isNotNull() & F.try_parse_json(within[1]).isNotNull()
+
+    def within(start: str, end: str, kind: str) -> Column:
+        return F.from_json(F.concat(F.lit(start), text, F.lit(end)), f"v {kind}, {_MALFORMED} string", _STRICT_JSON)
+
+    in_object, in_array = within('{"v":', "}", value_type), within('{"v":[', "]}", "string")
+    return F.when(in_object[_MALFORMED].isNull() & in_array[_MALFORMED].isNull(), in_object["v"])
 
 
 def extra_info_fields(extra_info: Column) -> Column:
     """Parse the order's extra_info JSON; text that is not strictly JSON gives NULL fields."""
-    return F.when(strict_json(extra_info), F.from_json(extra_info, _EXTRA_INFO_SCHEMA))
+    return json_value(extra_info, _EXTRA_INFO_SCHEMA.simpleString())
 
 
 def cod_check_raw(extra_info: Column) -> Column:

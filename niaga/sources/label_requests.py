@@ -12,25 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from niaga.functions.text import strict_json
+from niaga.functions.text import json_value
 from niaga.sources.schemas import LABEL_RECORD
 
 RECORD_TEXT_FIELDS = [f.name for f in LABEL_RECORD.fields if f.name != "salesorder_id"]
+DIGITS = r"^[0-9]+\z"
 OVERLAY_COLUMNS = ["salesorder_id", "request_id", "requested_at", *RECORD_TEXT_FIELDS]
 
 
 def _parsed(label_request: DataFrame) -> DataFrame:
-    records = F.from_json(F.col("payload"), T.ArrayType(LABEL_RECORD))
-    elements = F.try_variant_get(F.try_parse_json("payload"), "$", "array<variant>")
-    is_array = strict_json(F.col("payload")) & F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return label_request.select(
-        "request_id", "requested_at", "payload", F.when(is_array, records).alias("records")
+    """Requests with their ``records`` and, where an order id is not all digits, ``ids``: those written as numbers."""
+    records = json_value(F.col("payload"), T.ArrayType(LABEL_RECORD).simpleString())
+    parsed = label_request.select("request_id", "requested_at", "payload", records.alias("records"))
+    # Only a number can be read as a double; a string of the same characters cannot.
+    numbers = F.from_json("payload", "array<struct<salesorder_id: double>>")["salesorder_id"]
+    odd = F.exists("records", lambda r: ~r["salesorder_id"].rlike(DIGITS))
+    return parsed.select(
+        "request_id",
+        "requested_at",
+        "payload",
+        F.when(F.forall("records", lambda r: r.isNotNull()), F.col("records")).alias("records"),
+        F.when(odd, numbers).alias("ids"),
     )
 
 
-def _order_id(text: F.Column) -> F.Column:
-    """An order id from a JSON number or a string of digits; anything else gives NULL."""
-    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+def _order_id(text: F.Column, number: F.Column) -> F.Column:
+    """An order id from a whole JSON number or a string of digits; anything else gives NULL."""
+    exact = F.when(number.isNotNull(), text.try_cast("decimal(38,10)"))
+    whole = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    return F.when(text.rlike(DIGITS), text.try_cast("bigint")).otherwise(whole)
 
 
 def decode_label_requests(label_request: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,11 +55,12 @@ def decode_label_requests(label_request: DataFrame) -> tuple[DataFrame, DataFram
     """
     parsed = _parsed(label_request)
     good = parsed.where(F.col("records").isNotNull())
-    records = good.select("request_id", "requested_at", F.posexplode("records").alias("pos", "r")).select(
+    each = good.select("request_id", "requested_at", "ids", F.posexplode("records").alias("pos", "r"))
+    records = each.select(
         "request_id",
         "requested_at",
         (F.col("pos") + 1).cast("int").alias("record_no"),
-        _order_id(F.col("r.salesorder_id")).alias("salesorder_id"),
+        _order_id(F.col("r.salesorder_id"), F.get("ids", F.col("pos"))).alias("salesorder_id"),
         *[F.col(f"r.{name}").alias(name) for name in RECORD_TEXT_FIELDS],
     )
     quarantine = parsed.where(F.col("records").isNull()).select("request_id", "requested_at", "payload")
