@@ -4,7 +4,8 @@
 
 ``sales_report`` is written partitioned by order month, replacing only the
 period given; ``validate_tenant_tables`` appends to a validation table;
-``label_request_records`` also writes undecodable payloads to
+``refresh_sales_report`` updates the report in ``--report`` and writes the
+documents that changed; ``label_request_records`` also writes undecodable payloads to
 ``<out>_quarantine``; ``order_status_milestones`` is written keyed by
 order. Other jobs write ``--out`` as Parquet. An existing ``--out`` is only
 replaced with ``--mode overwrite``.
@@ -48,12 +49,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--date-to", type=_instant, default=jobs.DEFAULT_PERIOD.date_to)
     parser.add_argument("--locations", default=",".join(map(str, jobs.DEFAULT_PERIOD.location_ids)))
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=jobs.DEFAULT_PERIOD.as_of)
+    parser.add_argument("--report", help="refresh_sales_report: folder of the stored sales report")
+    parser.add_argument("--since", type=_instant, help="refresh_sales_report: when the first new rows arrived")
     args = parser.parse_args(argv)
+    if args.job == "refresh_sales_report" and not (args.report and args.since):
+        parser.error("refresh_sales_report needs --report and --since")
 
     spark = build_session(app_name=f"niaga-{args.job}", master=args.master)
     period = ReportPeriod(args.date_from, args.date_to, tuple(int(x) for x in args.locations.split(",")), args.as_of)
     fn = getattr(jobs, args.job)
-    if "period" in inspect.signature(fn).parameters:
+    if args.job == "refresh_sales_report":
+        result = fn(spark, args.root, args.report, args.since, period=period)
+    elif "period" in inspect.signature(fn).parameters:
         result = fn(spark, args.root, period=period)
     else:
         result = fn(spark, args.root)

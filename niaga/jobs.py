@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from niaga.operators import analytics, approx, catalog, documents, finance, labels, mining, models, picking, quality, stock
 from niaga.operators.documents import ReportPeriod
+from niaga.plans import report_refresh
 from niaga.plans import sales_report as report
 from niaga.plans import shipping_labels as labels_plan
 from niaga.sources import label_requests
@@ -199,6 +200,14 @@ def sales_report(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_
     return report.sales_report(_t(spark, root), period)
 
 
+def refresh_sales_report(
+    spark: SparkSession, root: str, report_path: str, since: dt.datetime, period: ReportPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Bring the report stored at ``report_path`` up to date with the rows that arrived at ``since`` or later."""
+    t = _t(spark, root)
+    return report_refresh.refresh_sales_report(t, report_refresh.rows_since(t, since), report_path, period)
+
+
 def sales_report_as_written(spark: SparkSession, root: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     return report.sales_report_as_written(_t(spark, root), period)
 

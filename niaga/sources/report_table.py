@@ -92,6 +92,36 @@ def write_sales_report(report: DataFrame, path: str, period: ReportPeriod) -> No
         ).isin(list(period.location_ids))
         others = _read(spark, path, before, months).where(~F.coalesce(in_period, F.lit(False)))
         rows = rows.unionByName(others)
+    _write_months(rows, path, months, run, number, before)
+
+
+def replace_documents(report: DataFrame, documents: DataFrame, path: str) -> None:
+    """Replace the stored rows of some documents by those that ``report`` has of them.
+
+    ``documents`` has one row (``doc_kind``, ``order_no``) for each. Only months
+    that hold or gain rows of them are written anew; without any, nothing is
+    published.
+    """
+    spark, path, run = report.sparkSession, path.rstrip("/"), f"r{uuid.uuid4().hex}"
+    number, before = _published(spark, path)
+    if before is None:
+        raise FileNotFoundError(f"No sales report has been published in {path}.")
+
+    def of_documents(rows: DataFrame, how: str) -> DataFrame:
+        same = [rows[c].eqNullSafe(documents[c]) for c in ("doc_kind", "order_no")]
+        return rows.join(documents, same[0] & same[1], how)
+
+    rows = of_documents(report.withColumn(MONTH, F.date_format("order_date", "yyyy-MM")), "left_semi")
+    held = of_documents(_read(spark, path, before), "left_semi")
+    months = sorted(r[0] for r in rows.select(MONTH).union(held.select(MONTH)).distinct().collect())
+    if months:
+        others = of_documents(_read(spark, path, before, months), "left_anti")
+        _write_months(rows.unionByName(others), path, months, run, number, before)
+
+
+def _write_months(rows: DataFrame, path: str, months: list[str], run: str, number: int, before: dict | None) -> None:
+    """Write the months' rows as a run, then publish it as the one that holds them; other months stay as they are."""
+    spark = rows.sparkSession
     rows.withColumn(RUN, F.lit(run)).hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH, RUN).parquet(path)
     hadoop_path, fs = _files(spark, path)
     current = {m: r for m, r in (before or {"months": {}})["months"].items() if m not in months}
