@@ -9,7 +9,6 @@ Folders of replaced runs stay for readers that still use them.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from niaga.operators.documents import ReportPeriod
+from niaga.sources.published import files, newest, publish
 
 MONTH = "order_month"
 RUN = "run"
@@ -30,33 +30,13 @@ def _months(period: ReportPeriod) -> list[str]:
     return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in range(first, last + 1)]
 
 
-def _files(spark: SparkSession, path: str):
-    """Hadoop's path class and the file system that holds ``path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    return hadoop_path, hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-
 def _published(spark: SparkSession, path: str) -> tuple[int, dict | None]:
     """The number and content of the newest list; 0 and None before the first run."""
-    hadoop_path, fs = _files(spark, path)
-    folder = hadoop_path(f"{path}/{LISTS}")
-    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
-    newest = max((n for n in names if n.endswith(".json") and n[0].isdigit()), default=None)
-    if newest is None:
-        return 0, None
-    return int(newest.removesuffix(".json")), json.loads(spark.read.text(f"{path}/{LISTS}/{newest}", wholetext=True).first()[0])
+    return newest(spark, f"{path}/{LISTS}")
 
 
 def _publish(spark: SparkSession, path: str, number: int, content: dict) -> None:
-    """Write list ``number`` under a passing name and rename it, which happens whole or not at all."""
-    hadoop_path, fs = _files(spark, path)
-    passing = hadoop_path(f"{path}/{LISTS}/.{uuid.uuid4().hex}")
-    out = fs.create(passing, False)
-    out.write(bytearray(json.dumps(content).encode()))
-    out.close()
-    final = hadoop_path(f"{path}/{LISTS}/{number:012d}.json")
-    if fs.exists(final) or not fs.rename(passing, final):
-        raise RuntimeError(f"Another run published to {path} meanwhile; run this one again.")
+    publish(spark, f"{path}/{LISTS}", number, content)
 
 
 def _read(spark: SparkSession, path: str, content: dict, months: list[str] | None = None) -> DataFrame:
@@ -123,7 +103,7 @@ def _write_months(rows: DataFrame, path: str, months: list[str], run: str, numbe
     """Write the months' rows as a run, then publish it as the one that holds them; other months stay as they are."""
     spark = rows.sparkSession
     rows.withColumn(RUN, F.lit(run)).hint("rebalance", MONTH).write.mode("append").partitionBy(MONTH, RUN).parquet(path)
-    hadoop_path, fs = _files(spark, path)
+    hadoop_path, fs = files(spark, path)
     current = {m: r for m, r in (before or {"months": {}})["months"].items() if m not in months}
     current |= {m: run for m in months if fs.exists(hadoop_path(f"{path}/{MONTH}={m}/{RUN}={run}"))}
     _publish(spark, path, number + 1, {"schema": rows.schema.jsonValue(), "months": dict(sorted(current.items()))})

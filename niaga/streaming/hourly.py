@@ -54,7 +54,7 @@ def start_status_events_hourly(
     late = events.where(_delay_hours() > F.lit(float(LATE_AFTER_HOURS))).withColumn("delay_hours", _delay_hours())
 
     def write_on_time(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.distinct(), table_path, batch_id)
+        append_batch(batch.distinct(), table_path, batch_id, lambda log: log.dropDuplicates(EVENT_KEY))
 
     def write_late(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, late_path, batch_id)
@@ -94,7 +94,7 @@ def start_paid_orders_hourly(
     )
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, table_path, batch_id)
+        append_batch(batch, table_path, batch_id, lambda log: _latest_per_key(log, ["hour", "source"], ["orders", "grand_total", BATCH_COLUMN]))
 
     return _writer(counts, write_counts, checkpoint_path, available_now, "update").start()
 

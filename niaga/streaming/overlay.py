@@ -10,6 +10,7 @@ Reading the table keeps, per order, the record of the latest request
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -30,6 +31,11 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
+def merge_records(log: DataFrame) -> DataFrame:
+    """Each order's latest record; which batch brought it no longer matters."""
+    return latest_records(log).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
+
+
 def start_overlay_stream(
     spark: SparkSession, root: str, table_path: str, quarantine_path: str, checkpoint_path: str,
     available_now: bool = True,
@@ -40,7 +46,7 @@ def start_overlay_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         records, quarantine = decode_label_requests(batch)
         append_batch(quarantine, quarantine_path, batch_id)
-        append_batch(latest_records(records), table_path, batch_id)
+        append_batch(latest_records(records), table_path, batch_id, merge_records)
 
     writer = requests.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -7,16 +7,17 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-
+import pytest
+from builders import frame, ts
 from niaga import jobs
+from niaga.operators.documents import status_milestones
 from niaga.sources import label_requests
 from niaga.sources.schemas import TABLE_SCHEMAS
 from niaga.sources.tables import Tables
-from niaga.streaming import milestones, overlay
-
-from builders import ts
+from niaga.streaming import log_table, milestones, overlay
 from oracle_compare import spark_rows
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def _root(data_dir):
@@ -59,3 +60,36 @@ def test_stream_starts_anew_when_its_export_is_replaced(spark, tmp_path):
     assert jobs.order_milestones_stream(spark, str(tmp_path)).count() == 2
     export(range(10, 15))
     assert spark_rows(jobs.order_milestones_stream(spark, str(tmp_path))) == spark_rows(jobs.order_status_milestones(spark, str(tmp_path)))
+
+
+def test_parts_are_merged_in_levels_and_a_stopped_merge_changes_nothing(spark, monkeypatch):
+    # Each batch brings a later time for one order that all share and one for an order of its own.
+    events = [
+        [dict(salesorder_id=i, action_id="120", created_date=ts(f"2025-01-{batch + 1:02d} 10:00")) for i in (0, batch + 1)]
+        for batch in range(19)
+    ]
+    table = f"{tempfile.mkdtemp(prefix='niaga-log-')}/table"
+    monkeypatch.setattr(log_table, "MERGED_PARTS", 4)
+    monkeypatch.setattr(log_table, "LISTS_PER_FOLDER", 5)
+
+    def append(batch):
+        log_table.append_batch(
+            status_milestones(frame(spark, "salesorder_status", events[batch])), table, batch, milestones.latest_milestones
+        )
+
+    # The first batch was written as plain files, before parts were listed.
+    first = status_milestones(frame(spark, "salesorder_status", events[0]))
+    first.withColumn(log_table.BATCH_COLUMN, F.lit(0).cast("bigint")).coalesce(1).write.parquet(table)
+    for batch in range(1, len(events)):
+        if batch == 15:  # This batch would merge parts of two levels.
+            before = spark_rows(milestones.milestone_table(spark, table))
+            with monkeypatch.context() as patch:
+                patch.setattr(log_table, "publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+                with pytest.raises(KeyboardInterrupt):
+                    append(batch)
+            assert spark_rows(milestones.milestone_table(spark, table)) == before
+        append(batch)
+    append(18)  # Replayed after a restart.
+    whole = frame(spark, "salesorder_status", [e for batch in events for e in batch])
+    assert spark_rows(milestones.milestone_table(spark, table)) == spark_rows(status_milestones(whole))
+    assert sorted(level for level, _ in log_table.table_parts(spark, table)[1]) == [1, 2]
