@@ -35,6 +35,8 @@ from niaga.session import Scratch
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Sets that may hold a shingle for it to count as a rare one.
 RARE = 32
+# Ids (8 bytes each) of sets that may have a partner, up to which every task gets them all.
+SENT_IDS = 4_000_000
 # Columns that hold a set's sketch.
 SKETCH = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
@@ -215,7 +217,9 @@ def similar_document_groups(docs: DataFrame, shingle_words: int = 5, percent: in
     open_ = distinct.join(own, "set", "left").where(F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - percent))
     open_ = scratch.keep(open_.select("set", "doc_id"), "open")
 
-    texts = docs.select("doc_id", "text").join(open_.select("doc_id"), "doc_id", "left_semi")
+    # Few ids go to the texts; beyond that, texts and ids are dealt out by id.
+    ids = open_.select("doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
     whole = scratch.keep(with_shingles(texts, shingle_words, 1.0, []), "whole-sets")
     groups = components(set_links(whole, percent, scratch), scratch).select(F.col("node").alias("set"), "root")
 
