@@ -155,8 +155,8 @@ def _order_lines(t: Tables, period: ReportPeriod, repeat_per_invoice: bool = Fal
         orders = _repeat_per_invoice(orders, t.invoice_header)
     status = t.salesorder_status.join(orders.select("salesorder_id"), "salesorder_id", "left_semi")
     docs = orders
-    orders = _with_dimensions(orders, t)
     milestones = status_milestones(status).select("salesorder_id", *MILESTONES_SHOWN)
+    orders = _with_dimensions(orders, t).join(milestones, "salesorder_id", "left")
     detail = t.salesorder_detail.select(
         F.col("salesorder_detail_id").alias("doc_line_id"),
         "salesorder_id",
@@ -169,7 +169,6 @@ def _order_lines(t: Tables, period: ReportPeriod, repeat_per_invoice: bool = Fal
     lines = (
         detail.join(orders, "salesorder_id")
         .join(_catalogue_rows(t.item), "item_id")
-        .join(milestones, "salesorder_id", "left")
         .withColumn("doc_kind", F.lit("order"))
     )
     return lines, docs

@@ -15,7 +15,7 @@ from niaga import jobs
 ACTION_JOBS = {
     "order_milestones_stream", "status_events_hourly_stream", "label_request_stream", "paid_orders_hourly_stream",
     "bundle_leaf_components", "customer_identity_clusters", "cancellation_risk_model", "frequent_item_pairs",
-    "item_demand_forecast",
+    "item_demand_forecast", "refresh_sales_report",
 }
 PLAN_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
