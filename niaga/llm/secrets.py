@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from niaga.llm.spans import SPAN, Rule, span_report, with_spans
+from niaga.llm.spans import SPAN, Rule, in_blocks, let, running, span_report, with_spans
 from niaga.session import Scratch
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -85,15 +85,15 @@ def update_ledger(docs: DataFrame, ledger: str, rules: list[Rule], scratch: Scra
 
 
 def current_findings(ledger: str, rules: list[Rule], scratch: Scratch) -> DataFrame:
-    """``found_in`` (content digest) and ``spans`` of all content in which the current rule versions found something."""
+    """``__found_in`` (content digest) and ``spans`` of all content in which the current rule versions found something."""
     kinds = {rule.kind: rule.key for rule in rules}
     versions = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])
     rows = _ledger(scratch, ledger).where(F.size("spans") > 0)
     current = F.filter("spans", lambda s: F.array_contains("rules", versions[s["kind"]]))
     merged = rows.select("blob", current.alias("spans")).groupBy("blob").agg(F.collect_list("spans").alias("spans"))
-    found = merged.select(
-        F.col("blob").alias("found_in"), F.array_sort(F.array_distinct(F.flatten("spans"))).alias("spans")
-    )
+    # Content that two runs scanned at once has its spans twice.
+    once = let(F.array_sort(F.flatten("spans")), lambda x: F.filter(x, lambda s, i: (i == 0) | (s != F.get(x, i - 1))))
+    found = merged.select(F.col("blob").alias("__found_in"), once.alias("spans"))
     return scratch.keep(found.where(F.size("spans") > 0), "findings")
 
 
@@ -110,7 +110,7 @@ def find_secrets(docs: DataFrame, ledger: str | None = None, rules: list[Rule] =
     ledger = ledger or scratch.path("ledger")
     update_ledger(docs, ledger, rules, scratch)
     rows = docs.select("doc_id", _blob(_text()).alias("blob"))
-    joined = rows.join(current_findings(ledger, rules, scratch), F.col("blob") == F.col("found_in"), "left")
+    joined = rows.join(current_findings(ledger, rules, scratch), F.col("blob") == F.col("__found_in"), "left")
     return joined.select("doc_id", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
 
 
@@ -120,18 +120,29 @@ def secret_report(docs: DataFrame, ledger: str | None = None) -> DataFrame:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with ``REDACTED`` in place of each stretch that spans cover; spans are sorted by start."""
-
-    def step(done: Column, s: Column) -> Column:
-        new = s["start"] >= done["at"]
-        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(new, F.concat(done["text"], before, F.lit(REDACTED))).otherwise(done["text"]).alias("text"),
+    """The text with ``REDACTED`` in place of each stretch that spans cover; spans are sorted by start.
+
+    What stays is cut out in two steps, a block of stretches and then each of
+    them: finding a place in a long text takes time in proportion to it.
+    """
+
+    def stretches(found: Column) -> Column:
+        """Start and end of what lies before, between and after the covered stretches."""
+        covered = F.concat(F.array(F.lit(0)), running(F.transform(found, lambda s: s["end"]), F.greatest))
+        starts = F.concat(F.transform(found, lambda s: s["start"]), F.array(F.length(text)))
+        between = F.zip_with(covered, starts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+        return F.filter(between, lambda s: s["start"] <= s["end"])
+
+    def pieces(block: Column) -> Column:
+        first = block[0]["start"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["end"] - first)
+        return let(
+            F.struct(part.alias("part"), first.alias("first")),
+            lambda x: F.transform(block, lambda s: F.substring(x["part"], s["start"] - x["first"] + 1, s["end"] - s["start"])),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    kept = let(let(spans, stretches), lambda found: F.flatten(in_blocks(found, lambda block: let(block, pieces))))
+    return F.array_join(kept, REDACTED)
 
 
 def without_secrets(docs: DataFrame, ledger: str | None = None, rules: list[Rule] = RULES) -> DataFrame:
@@ -139,11 +150,11 @@ def without_secrets(docs: DataFrame, ledger: str | None = None, rules: list[Rule
     scratch = Scratch.new(docs.sparkSession, "secrets")
     ledger = ledger or scratch.path("ledger")
     update_ledger(docs, ledger, rules, scratch)
-    found = current_findings(ledger, rules, scratch).select("found_in", F.col("spans").alias("__spans"))
+    found = current_findings(ledger, rules, scratch).select("__found_in", F.col("spans").alias("__spans"))
     # Only texts that some pattern matches can have findings; the others need not move to meet them.
     matches = F.coalesce(reduce(Column.__or__, [F.col("text").rlike(rule.pattern) for rule in rules]), F.lit(False))
     rows = docs.where(matches).withColumn("__blob", _blob(_text()))
-    rows = rows.join(found, F.col("__blob") == F.col("found_in"), "left")
+    rows = rows.join(found, F.col("__blob") == F.col("__found_in"), "left")
     has = F.col("__spans").isNotNull()
     rows = rows.withColumn("text", F.when(has, redact(F.col("text"), F.col("__spans"))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

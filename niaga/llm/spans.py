@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 PLACE = "struct<start:int,end:int,match:string>"
+# Elements of an array that are worked on together.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -29,22 +31,52 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(values: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to each ``BLOCK`` neighbouring elements of an array that is not empty."""
+    last = F.floor((F.size(values) - 1) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: use(F.slice(values, i * BLOCK + 1, BLOCK)))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element the combination of all up to it: sums or maxima of whole numbers from 0.
+
+    An array that grows by one element is copied each time, so only short ones
+    grow here: those of a block, and that of the blocks' ends.
+    """
+
+    def short(block: Column) -> Column:
+        def step(done: Column, x: Column) -> Column:
+            last = combine(done["last"], x)
+            return F.struct(last.alias("last"), F.concat(done["all"], F.array(last)).alias("all"))
+
+        nothing = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(block, nothing, step, lambda done: done["all"])
+
+    def joined(blocks: Column) -> Column:
+        ends = F.concat(F.array(F.lit(0)), short(F.transform(blocks, lambda b: F.element_at(b, -1))))
+        return F.flatten(
+            F.zip_with(blocks, F.slice(ends, 1, F.size(blocks)), lambda b, end: F.transform(b, lambda x: combine(end, x)))
+        )
+
+    return let(values, lambda v: F.when(F.size(v) > 0, let(in_blocks(v, short), joined)).otherwise(v))
+
+
 def places(text: Column, matches: Column, pattern: str) -> Column:
     """Start, end (exclusive, in characters) and text of each of a text's ``matches`` of ``pattern``."""
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.zip_with(
-        matches, F.slice(gaps, 1, F.size(matches)), lambda m, gap: F.struct(m.alias("match"), gap.alias("gap"))
-    )
 
-    def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.length(x["match"])
-        place = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["places"], F.array(place)).alias("places"))
+    def found(matched: Column) -> Column:
+        gaps = F.slice(F.transform(F.split(text, pattern, -1), F.length), 1, F.size(matched))
+        ends = running(F.zip_with(matched, gaps, lambda m, gap: gap + F.length(m)), Column.__add__)
+        return F.zip_with(
+            matched, ends, lambda m, end: F.struct((end - F.length(m)).alias("start"), end.alias("end"), m.alias("match"))
+        )
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{PLACE}>").alias("places"))
-    found = F.aggregate(steps, nothing, step, lambda done: done["places"])
-    return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(f"array<{PLACE}>"))
+    return F.when(F.size(matches) > 0, let(matches, found)).otherwise(F.array().cast(f"array<{PLACE}>"))
 
 
 def _rule_spans(rule: Rule, rank: int, text: Column, matches: Column) -> Column:

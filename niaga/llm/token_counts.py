@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ NO_PAIR = np.iinfo(np.int32).max
 # Distinct pre-tokens merged together, and remembered by a worker.
 MERGED_TOGETHER = 40_000
 REMEMBERED = 1_000_000
+# Characters from which a pre-token is merged by itself: text without spaces may be one of any length.
+LONG = 1_000
 UNITS = re.compile(" +[^ ]*")
 
 
@@ -150,6 +153,65 @@ class PieceVocabulary:
             place[changed] = np.where(joined, self.pair_places(symbol[changed], symbol[after]), none)
         return totals
 
+    def count_long(self, sequence: str) -> int:
+        """Tokens of one long sequence, merged in the same order as by ``count``.
+
+        Symbols keep their places and know their neighbours, and pairs wait by
+        rank, so a step touches only the pairs that it merges.
+        """
+        codes = np.frombuffer(sequence.encode("utf-32-le"), np.uint32)
+        symbol, end, none = self.letters[codes], len(codes), len(self.keys) - 1
+        fallback = (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+        total = end + int(fallback[symbol == self.symbols - 1].sum())
+        before, after = np.arange(-1, end - 1), np.arange(1, end + 1)
+        place = np.full(end, none)
+        waiting: dict[int, list[int]] = {}
+        ranks: list[int] = []
+
+        def look(at: np.ndarray) -> None:
+            """Let the pairs that begin at these places wait."""
+            right = after[at]
+            place[at] = np.where(right < end, self.pair_places(symbol[at], symbol[np.minimum(right, end - 1)]), none)
+            for i, rank in zip(at.tolist(), self.rank[place[at]].tolist()):
+                if rank == NO_PAIR:
+                    continue
+                if rank not in waiting:
+                    waiting[rank] = []
+                    heappush(ranks, rank)
+                heappush(waiting[rank], i)
+
+        look(np.arange(end))
+        while ranks:
+            rank = ranks[0]
+            if not waiting[rank]:
+                del waiting[heappop(ranks)]
+                continue
+            first = waiting[rank][0]
+            if self.rank[place[first]] != rank:
+                heappop(waiting[rank])
+                continue
+            if self.alone[place[first]]:
+                at = np.array([heappop(waiting[rank])])
+            else:
+                at = np.unique(waiting[rank])
+                at = at[self.rank[place[at]] == rank]
+                run = np.append(True, after[at[:-1]] != at[1:])
+                order = np.arange(len(at))
+                take = (order - np.maximum.accumulate(np.where(run, order, 0))) % 2 == 0
+                take &= ~self.alone[place[at]]
+                waiting[rank] = at[~take].tolist()
+                at = at[take]
+            gone = after[at]
+            symbol[at] = self.merged[place[at]]
+            place[gone] = none
+            after[at] = after[gone]
+            follows = after[at] < end
+            before[after[at][follows]] = at[follows]
+            total -= len(at)
+            left = before[at]
+            look(np.unique(np.append(at, left[left >= 0])))
+        return total
+
     def units(self, text: str) -> list[str]:
         """Pre-tokens: each run of spaces with the letters after it; single words come without their space."""
         if not text:
@@ -181,6 +243,9 @@ class TokenCounter:
             self.known.clear()
         new = list(set().union(*units).difference(self.known))
         new.sort(key=len)
+        while new and len(new[-1]) > LONG:
+            unit = new.pop()
+            self.known[unit] = self.vocabulary.count_long(unit if unit[0] == " " else " " + unit)
         for i in range(0, len(new), MERGED_TOGETHER):
             part = new[i : i + MERGED_TOGETHER]
             counts = self.vocabulary.count([u if u[0] == " " else " " + u for u in part])

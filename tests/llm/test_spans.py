@@ -51,7 +51,8 @@ def plain_personal_data(text):
 def built(spark):
     draw = random.Random(5)
     rows = [(i, "".join(draw.choices(PARTS, k=draw.randint(0, 25)))) for i in range(1500)]
-    rows += [(None, None), rows[7], rows[7], (9001, "1" * 20000), (9002, "1 " * 20000), (9003, "a.b" * 20000 + "@x.y")]
+    rows += [(None, None), rows[7], rows[7], (9001, "1" * 20000), (9002, "1 " * 20000), (9003, "a.b" * 20000 + "@x.y"),
+             (9004, "token=abcdefgh1 é " * 50000), (9005, "a@b.cd 𝒳 " * 50000)]
     return rows, spark.createDataFrame(rows, "doc_id long, text string")
 
 
@@ -80,6 +81,14 @@ def test_redaction(odd_documents):
     assert without_secrets(odd_documents).count() == odd_documents.count()
 
 
+def test_redaction_of_very_many_and_overlapping_secrets(spark):
+    # Made-up credentials; the hex digits of the last one are found twice, within each other.
+    many, nested = "é token=abcdefgh1 𝒳" * 50000, "a token=" + "deadbeef" * 4 + "_x b"
+    docs = spark.createDataFrame([(1, many, "x"), (2, nested, "y")], "doc_id long, text string, found_in string")
+    left = {r.doc_id: r.text for r in without_secrets(docs).collect()}
+    assert left == {1: "é <secret> 𝒳" * 50000, 2: "a <secret> b"}
+
+
 def test_no_part_of_a_private_key_is_left(spark):
     # The keys are made up for the test: random characters in the form of key files.
     draw = random.Random(3)
