@@ -17,11 +17,16 @@ first row of each (order, item).
 Grouping happens on raw values and formatting after it, so two lines
 differing only in an unprinted detail (a raw note, a three-valued flag,
 the destination code) stay separate rows.
+
+An order's own fields (address, note, store profile, totals) are derived once
+per order and summed up in a digest. Lines are grouped and numbered by that
+digest and get the printed fields afterwards, so long texts do not travel with
+every line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from niaga.functions import text
@@ -37,6 +42,7 @@ from niaga.operators.labels import (
     printable_address,
 )
 from niaga.operators.picking import picklist_headers
+from niaga.session import checkpoint_root
 from niaga.sources.label_requests import label_overlay_latest, label_request_records
 from niaga.sources.tables import Tables
 
@@ -61,25 +67,30 @@ BUNDLE_COLUMNS = [
     "variant_bundle", "qty_bundle", "is_bundle", "sum_qty",
 ]
 
-# Standard label: the rollup keys (raw values), in the order used to number lines.
-STANDARD_KEYS = [
-    "item_code", "item_name", "variant", "picklist_no", "bin_final_code", "tracking", "shipper",
+# Raw values on which lines of the standard label agree to be rolled up: of the order, and of the line.
+STANDARD_ORDER_KEYS = [
     "transaction_date", "source_name", "source", "store_name", "logo_shipper", "store_logo", "insurance_cost",
     "shipping_cost", "customer_name", "phone", "order_no", "due_date", "username", "store_id", "district_cd",
-    "sort_code", "type_shipping", "sub_total", "total", "rack_no", "dropshipper", "note_raw", "full_address",
-    "destination_code", "created_date", "pick_date", "district_code", "buyer_shipping_cost", "total_amount_mp",
+    "sort_code", "type_shipping", "sub_total", "total", "dropshipper", "note_raw", "full_address",
+    "destination_code", "created_date", "district_code", "buyer_shipping_cost", "total_amount_mp",
     "shipping_areaa", "shipping_cityy", "shipping_service", "zone_name", "zone_id", "return_zone_id",
     "shipping_subdistrict", "store_phone", "store_address", "cod_check_raw", "pick_code", "is_instant",
 ]
+STANDARD_LINE_KEYS = [
+    "item_code", "item_name", "variant", "picklist_no", "bin_final_code", "tracking", "shipper", "rack_no", "pick_date",
+]
 
-# Bundle label: the rollup keys, which include the raw line quantity and weight.
-BUNDLE_KEYS = [
-    "item_code", "item_name", "variant", "picklist_no", "qty_in_base", "berat", "tracking", "shipper",
-    "transaction_date", "source_name", "source", "store_name", "logo_shipper", "insurance_cost",
-    "shipping_cost", "customer_name", "phone", "order_no", "due_date", "username", "store_id", "district_cd",
-    "sort_code", "type_shipping", "sub_total", "total", "rack_no", "dropshipper_raw", "note", "full_address",
-    "destination_code", "created_date", "pick_date", "district_code", "buyer_shipping_cost_raw",
-    "total_amount_mp_raw", "is_dropshipper", "contact_name", "grand_total", "item_id", "is_bundle",
+# The same for the bundle label, whose lines also agree on their raw quantity and weight.
+BUNDLE_ORDER_KEYS = [
+    "transaction_date", "source_name", "source", "store_name", "logo_shipper", "insurance_cost", "shipping_cost",
+    "customer_name", "phone", "order_no", "due_date", "username", "store_id", "district_cd", "sort_code",
+    "type_shipping", "sub_total", "total", "dropshipper_raw", "note_raw", "full_address", "destination_code",
+    "created_date", "pick_date", "district_code", "buyer_shipping_cost", "total_amount_mp", "is_dropshipper",
+    "contact_name", "grand_total",
+]
+BUNDLE_LINE_KEYS = [
+    "item_code", "item_name", "variant", "picklist_no", "line_qty", "line_weight", "tracking", "shipper", "rack_no",
+    "item_id", "is_bundle",
 ]
 
 
@@ -93,8 +104,8 @@ def _cod_flag(extra_info):
     return F.when(raw.isin("true", "on"), F.lit(True)).when(raw.isin("false", "off"), F.lit(False))
 
 
-def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
-    """Order lines of the batch with every field a label prints, before rollup."""
+def _label_orders(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
+    """The orders of the batch with every field of theirs that a label prints or groups by."""
     ov = overlay.select(
         "salesorder_id", "city_code", F.col("district_code").alias("ov_district_code"), "shipping_service",
         F.col(logo_field).alias("logo_shipper"), F.col("masked_customer_name").alias("customer_name"),
@@ -103,9 +114,6 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
     # The batch is the set of orders with an overlay: one inner join both
     # restricts the headers to it and attaches the overlay.
     header = t.salesorder_header.drop("customer_name").join(ov, "salesorder_id")
-    detail = t.salesorder_detail.select(
-        "salesorder_detail_id", "salesorder_id", "item_id", "qty_in_base", "shipper", "tracking_no", "ticket_no"
-    )
     contacts = t.contact.select(
         F.col("contact_id").alias("_cid"), "is_dropshipper", "contact_name",
         "s_address", "s_area", "s_city", "s_province", "s_post_code",
@@ -118,11 +126,6 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
         text.store_address(F.col("address"), F.col("setting")).alias("store_address"),
         text.first_logo(F.col("logo")).alias("store_logo_raw"),
     )
-    items = t.item.where(F.col("item_group_id").isNotNull()).select(
-        "item_id", "item_code", "item_name", "rack_no", "is_bundle",
-        F.coalesce("package_weight", "group_package_weight").alias("unit_weight"),
-        text.variant_label(F.col("variation_values")).alias("variant"),
-    )
     with_contact = header.join(contacts, header["contact_id"] == contacts["_cid"], "left").select(
         "*",
         F.coalesce("shipping_address", "s_address").alias("street"),
@@ -132,9 +135,7 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
         F.coalesce("shipping_post_code", "s_post_code").alias("post_code"),
         F.col("shipping_country").alias("country"),
     )
-    # Fields that depend on the order only are derived once per order,
-    # before the lines fan out.
-    orders = (
+    return (
         with_contact.join(stores, F.col("store_id") == stores["_sid"], "left")
         .join(channel_names(t.channel_status).withColumnRenamed("channel_name", "source_name"), "source", "left")
         .select(
@@ -160,8 +161,6 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
             "sub_total",
             "due_date",
             "destination_code",
-            F.col("buyer_shipping_cost").alias("buyer_shipping_cost_raw"),
-            F.col("total_amount_mp").alias("total_amount_mp_raw"),
             "grand_total",
             "picked_in",
             F.col("note").alias("note_raw"),
@@ -186,21 +185,39 @@ def _label_lines(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
             "buyer_shipping_cost",
         )
     )
-    joined = detail.join(orders, "salesorder_id").join(items, "item_id")
-    return joined.select(
-        *orders.columns,
-        "salesorder_detail_id",
-        "item_id",
-        "shipper",
-        "tracking_no",
-        "ticket_no",
-        "item_code",
-        "item_name",
-        (F.col("unit_weight") * F.col("qty_in_base")).alias("berat"),
-        "qty_in_base",
-        "variant",
-        "rack_no",
-        F.when(F.coalesce(F.col("is_bundle"), F.lit(False)), F.lit(1)).otherwise(F.lit(0)).alias("is_bundle"),
+
+
+def _keyed_orders(orders: DataFrame, keys: list[str], printed: dict[str, Column]) -> DataFrame:
+    """Per order: its id, number and tracking number, a digest of ``keys`` as ``order_key``, and the printed fields.
+
+    The result is checkpointed: the lines read its short columns and, once
+    rolled up, the printed ones, and neither derives the fields anew.
+    """
+    checkpoint_root(orders.sparkSession)
+    digest = F.sha2(F.to_json(F.array(*[F.col(k).cast("string") for k in keys])), 256)
+    return orders.select(
+        "salesorder_id", "order_no", "tracking_number", digest.alias("order_key"),
+        *[value.alias(name) for name, value in printed.items()],
+    ).checkpoint()
+
+
+def _batch_lines(t: Tables, orders: DataFrame) -> DataFrame:
+    """Order lines of the batch whose item exists, with their order's key and what they print of their own."""
+    detail = t.salesorder_detail.select(
+        "salesorder_detail_id", "salesorder_id", "item_id", "qty_in_base", "shipper", "tracking_no", "ticket_no"
+    )
+    items = t.item.where(F.col("item_group_id").isNotNull()).select(
+        "item_id", "item_code", "item_name", "rack_no",
+        F.when(F.coalesce("is_bundle", F.lit(False)), F.lit(1)).otherwise(F.lit(0)).alias("is_bundle"),
+        F.coalesce("package_weight", "group_package_weight").alias("unit_weight"),
+        text.variant_label(F.col("variation_values")).alias("variant"),
+    )
+    short = orders.select("salesorder_id", "order_no", "order_key", "tracking_number")
+    return (
+        detail.join(short, "salesorder_id")
+        .join(items, "item_id")
+        .withColumn("berat", F.col("unit_weight") * F.col("qty_in_base"))
+        .drop("unit_weight")
     )
 
 
@@ -213,84 +230,110 @@ def line_picks(picklist_detail: DataFrame) -> DataFrame:
     ).drop("picklist_id")
 
 
+def _numbered(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Rolled-up lines numbered 1..n within their short order number, by item code first.
+
+    ``first_of_item`` marks the first line of each item code. Lines are
+    numbered within slices of an item code, and a slice starts after the
+    lines counted in those before it. So an order number that very many
+    orders share is spread over tasks. The lines, short by now, are
+    checkpointed because they are both counted and numbered.
+    """
+    lines = lines.withColumn("slice", F.substring("order_key", 1, 2)).checkpoint()
+    group = ["order_no", "item_code", "slice"]
+    in_order = Window.partitionBy("order_no").orderBy(*_ordered(["item_code", "slice"]))
+    starts = lines.groupBy(*group).agg(F.count("*").alias("n")).select(
+        *[F.col(c).alias(f"_{c}") for c in group],
+        (F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
+        ((F.row_number().over(in_order) == 1) | ~F.col("item_code").eqNullSafe(F.lag("item_code").over(in_order)))
+        .alias("opens_item"),
+    )
+    within = Window.partitionBy(*group).orderBy(*_ordered([k for k in keys if k != "item_code"] + ["order_key"]))
+    placed = lines.withColumn("place", F.row_number().over(within))
+    same = [placed[c].eqNullSafe(starts[f"_{c}"]) for c in group]
+    return placed.join(starts, same).select(
+        *[placed[c] for c in lines.columns if c not in ("order_no", "slice")],
+        (F.col("before") + F.col("place")).cast("int").alias("row_number"),
+        (F.col("opens_item") & (F.col("place") == 1)).alias("first_of_item"),
+    )
+
+
+def _with_printed(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Numbered lines with the printed fields of their order; orders with equal fields share one key."""
+    return lines.join(orders.drop("salesorder_id", "tracking_number").dropDuplicates(["order_key"]), "order_key")
+
+
 def standard_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     """Standard label lines (one per rolled-up line and picklist), numbered and sorted."""
-    lines = _label_lines(t, overlay, "logo_delivery")
-    picks = line_picks(t.picklist_detail)
-    picked = lines.join(picks, "salesorder_detail_id", "left")
-    derived = picked.select(
-        "*",
-        F.coalesce("tracking_no", "ticket_no").alias("tracking"),
-        F.coalesce(F.col("district_cd"), F.lit("")).alias("district_code"),
-        label_total(STANDARD).alias("total"),
-        F.col("dropshipper_raw").alias("dropshipper"),
-    ).withColumn("total_amount_mp", label_marketplace_amount(STANDARD))
-    rolled = derived.groupBy(*STANDARD_KEYS).agg(
+    fields = _label_orders(t, overlay, "logo_delivery").withColumns({
+        "district_code": F.coalesce(F.col("district_cd"), F.lit("")),
+        "total": label_total(STANDARD),
+        "dropshipper": F.col("dropshipper_raw"),
+    }).withColumn("total_amount_mp", label_marketplace_amount(STANDARD))
+    own = {"row_number", "qty_in_base", "berat", "order_no", *STANDARD_LINE_KEYS}
+    formatted = {
+        "note": text.clean_note(F.col("note_raw")),
+        "logo_store": text.short_store_code(F.col("store_name")),
+        "is_cod_check": F.when(F.col("cod_check_raw"), F.lit("Yes")).otherwise(F.lit("No")),
+    }
+    printed = {c: formatted.get(c, F.col(c)) for c in STANDARD_COLUMNS if c not in own}
+    orders = _keyed_orders(fields, STANDARD_ORDER_KEYS, printed)
+    lines = _batch_lines(t, orders).withColumn("tracking", F.coalesce("tracking_no", "ticket_no"))
+    in_batch = t.salesorder_detail.join(orders, "salesorder_id", "left_semi").select("salesorder_detail_id")
+    picks = line_picks(t.picklist_detail.join(in_batch, "salesorder_detail_id", "left_semi"))
+    rolled = lines.join(picks, "salesorder_detail_id", "left").groupBy("order_no", "order_key", *STANDARD_LINE_KEYS).agg(
         F.sum("qty_in_base").alias("qty_in_base"), F.sum("berat").alias("berat")
     )
-    w = Window.partitionBy("order_no").orderBy(*_ordered(STANDARD_KEYS))
-    out = rolled.select(
-        F.row_number().over(w).alias("row_number"),
-        "*",
-        text.clean_note(F.col("note_raw")).alias("note"),
-        text.short_store_code(F.col("store_name")).alias("logo_store"),
-        F.when(F.col("cod_check_raw"), F.lit("Yes")).otherwise(F.lit("No")).alias("is_cod_check"),
-    )
+    out = _with_printed(_numbered(rolled, STANDARD_LINE_KEYS), orders)
     return out.select(*STANDARD_COLUMNS).orderBy(F.col("order_no").asc_nulls_last(), "row_number")
 
 
 def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     """Bundle label lines: rolled up per picklist of the order, numbered, expanded by components."""
-    lines = _label_lines(t, overlay, "logo_dropoff")
-    known = t.salesorder_detail.select("salesorder_detail_id")
-    per_order = (
-        t.picklist_detail.join(known, "salesorder_detail_id", "left_semi")
-        .select("salesorder_id", "picklist_id")
-        .distinct()
-    )
     headers = picklist_headers(t.picklist_detail)
-    numbers = headers.select("picklist_id", "picklist_no")
     picked_dates = headers.select(F.col("picklist_id").alias("picked_in"), F.col("picklist_created_date").alias("pick_date"))
-    picked = (
-        lines.join(per_order, "salesorder_id", "left")
-        .join(numbers, "picklist_id", "left")
+    fields = (
+        _label_orders(t, overlay, "logo_dropoff")
         .join(picked_dates, "picked_in", "left")
+        .withColumns({
+            "district_code": F.coalesce(F.col("district_cd"), F.col("overlay_district")),
+            "total": label_total(BUNDLE),
+        })
     )
-    derived = picked.select(
-        "*",
-        F.coalesce("tracking_number", "tracking_no", "ticket_no").alias("tracking"),
-        F.coalesce(F.col("district_cd"), F.col("overlay_district")).alias("district_code"),
-        label_total(BUNDLE).alias("total"),
-        F.col("note_raw").alias("note"),
-    )
-    rolled = derived.groupBy(*BUNDLE_KEYS).agg(
-        F.sum("qty_in_base").alias("qty_sum"), F.sum("berat").alias("berat_sum")
-    )
-    w = Window.partitionBy("order_no").orderBy(*_ordered(BUNDLE_KEYS))
-    numbered = rolled.select(
-        F.row_number().over(w).alias("row_number"),
-        *[c for c in rolled.columns if c not in ("qty_in_base", "berat", "qty_sum", "berat_sum")],
-        F.col("qty_sum").alias("qty_in_base"),
-        F.col("berat_sum").alias("berat"),
-        F.when(F.coalesce(F.col("is_dropshipper"), F.lit(False)), F.col("contact_name"))
-        .otherwise(F.col("dropshipper_raw"))
-        .alias("dropshipper"),
-        text.brand_code(F.col("store_name")).alias("logo_store"),
-        F.col("total_amount_mp_raw").alias("total_amount_mp"),
-        F.col("buyer_shipping_cost_raw").alias("buyer_shipping_cost"),
-    )
-    priced = numbered.withColumn("buyer_shipping_cost", label_buyer_shipping(BUNDLE)).withColumn(
-        "total_amount_mp", label_marketplace_amount(BUNDLE)
+    own = {
+        "row_number", "qty_in_base", "berat", "order_no", "qty_in_base_master", "berat_master", "item_code_bundle",
+        "item_name_bundle", "variant_bundle", "qty_bundle", "sum_qty", *BUNDLE_LINE_KEYS,
+    }
+    formatted = {
+        "note": F.col("note_raw"),
+        "dropshipper": F.when(F.coalesce(F.col("is_dropshipper"), F.lit(False)), F.col("contact_name"))
+        .otherwise(F.col("dropshipper_raw")),
+        "logo_store": text.brand_code(F.col("store_name")),
+        "buyer_shipping_cost": label_buyer_shipping(BUNDLE),
+        "total_amount_mp": label_marketplace_amount(BUNDLE),
+    }
+    printed = {c: formatted.get(c, F.col(c)) for c in BUNDLE_COLUMNS if c not in own}
+    orders = _keyed_orders(fields, BUNDLE_ORDER_KEYS, printed)
+    in_batch = t.salesorder_detail.select("salesorder_detail_id")
+    picks = t.picklist_detail.join(orders, "salesorder_id", "left_semi").join(in_batch, "salesorder_detail_id", "left_semi")
+    per_order = picks.select("salesorder_id", "picklist_id").distinct()
+    per_order = per_order.join(headers.select("picklist_id", "picklist_no"), "picklist_id", "left").drop("picklist_id")
+    lines = _batch_lines(t, orders).withColumns({
+        "tracking": F.coalesce("tracking_number", "tracking_no", "ticket_no"),
+        "line_qty": F.col("qty_in_base"),
+        "line_weight": F.col("berat"),
+    })
+    rolled = lines.join(per_order, "salesorder_id", "left").groupBy("order_no", "order_key", *BUNDLE_LINE_KEYS).agg(
+        F.sum("qty_in_base").alias("qty_in_base"), F.sum("berat").alias("berat")
     )
+    by_code = Window.partitionBy("item_id").orderBy(*_ordered(["item_code_bundle", "qty"]))
     comps = bundle_components(t.item).select(
-        "item_id", "item_code_bundle", "item_name_bundle", "variant_bundle", F.col("qty").alias("comp_qty")
+        "item_id", "item_code_bundle", "item_name_bundle", "variant_bundle", F.col("qty").alias("comp_qty"),
+        (F.row_number().over(by_code) == 1).alias("first_component"),
     )
-    expanded = priced.join(comps, "item_id", "left")
-    first = Window.partitionBy("order_no", "item_code").orderBy(
-        F.col("row_number").asc(), F.col("item_code_bundle").asc_nulls_last(), F.col("comp_qty").asc_nulls_last()
-    )
-    is_first = F.row_number().over(first) == 1
-    out = expanded.select(
+    expanded = _numbered(rolled, BUNDLE_LINE_KEYS).join(comps, "item_id", "left")
+    is_first = F.col("first_of_item") & F.coalesce("first_component", F.lit(True))
+    out = _with_printed(expanded, orders).select(
         "*",
         F.when(is_first, F.col("qty_in_base")).alias("qty_in_base_master"),
         F.when(is_first, F.col("berat")).alias("berat_master"),
@@ -304,6 +347,7 @@ def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     )
 
 
+
 def _overlay(t: Tables, order_ids, overlay: DataFrame | None) -> DataFrame:
     """The batch with its overlay; given orders that have none keep NULL overlay fields."""
     overlay = label_overlay_latest(t.label_request) if overlay is None else overlay

@@ -117,3 +117,27 @@ def test_own_overlay_replaces_the_requests(spark):
     # A masked name made up for the test.
     overlay = label_overlay_latest(t.label_request).withColumn("masked_customer_name", F.lit("B***"))
     assert [r["customer_name"] for r in shipping_labels(t, overlay=overlay).collect()] == ["B***"]
+
+
+def test_lines_of_orders_that_share_a_number_are_numbered_together(spark):
+    items = [dict(item_id=i, item_group_id=1, item_code=None if i == 3 else f"SKU-{i}", item_name="P", is_bundle=False)
+             for i in range(1, 4)]
+    t = tables(
+        spark,
+        salesorder_header=[dict(salesorder_id=i, salesorder_no="SP-7" if i % 4 else f"SP-x{i}", source=1, store_id=1,
+                                transaction_date=ts("2025-05-01 10:00"), grand_total=i, note="n" * i)
+                           for i in range(1, 201)],
+        salesorder_detail=[dict(salesorder_detail_id=i * 10 + k, salesorder_id=i, item_id=k, qty_in_base=k)
+                           for i in range(1, 201) for k in range(1, 4)],
+        item=items,
+    )
+    for labels in (shipping_labels, bundle_shipping_labels):
+        rows = labels(t, order_ids=list(range(1, 201))).collect()
+        assert len(rows) == 600
+        shared = [r for r in rows if r["order_no"] == "7"]
+        assert [r["row_number"] for r in shared] == list(range(1, 451))
+        assert [r["item_code"] for r in shared] == ["SKU-1"] * 150 + ["SKU-2"] * 150 + [None] * 150
+        # Each line keeps the fields of its own order.
+        assert all(len(r["note"]) == r["total"] for r in rows)
+    masters = [r["row_number"] for r in shared if r["qty_in_base_master"] is not None]
+    assert masters == [1, 151, 301]
