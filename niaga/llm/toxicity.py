@@ -12,6 +12,7 @@ import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, repeat
+from statistics import NormalDist
 from zlib import crc32
 
 import numpy as np
@@ -28,15 +29,15 @@ class Settings:
     """How the model is fitted.
 
     ``sample_rows`` bounds the labelled documents it is fitted on, chosen by
-    hash; more would not fit one task. Of the terms in ``least_documents`` of
-    them or more, the ``terms`` that go with the label most are used. A toxic
-    document, being rare, counts as ``toxic_weight`` others.
+    hash; more would not fit one task. All terms are used that go with the
+    label more than chance explains: ``false_terms`` is the chance that even one
+    term gets in without reason. A toxic document, being rare, counts as
+    ``toxic_weight`` others.
     """
 
     sample_rows: int = 16_000
     hash_bits: int = 20
-    least_documents: int = 5
-    terms: int = 1000
+    false_terms: float = 0.05
     factors: int = 4
     epochs: int = 12
     batch: int = 64
@@ -74,7 +75,8 @@ class FactorizationMachine:
 
     def margins(self, row: np.ndarray, at: np.ndarray, rows: int) -> np.ndarray:
         """The scores before the logistic function of ``rows`` texts with terms ``at`` in texts ``row``."""
-        single = np.bincount(row, self.weights[at], rows)
+        # Without any terms, bincount gives whole numbers.
+        single = np.bincount(row, self.weights[at], rows).astype(float)
         for factor in self.factors.T:
             value = factor[at]
             single += 0.5 * (np.bincount(row, value, rows) ** 2 - np.bincount(row, value**2, rows))
@@ -88,17 +90,16 @@ class FactorizationMachine:
 
 
 def telling_terms(documents: list[np.ndarray], labels: np.ndarray, settings: Settings) -> np.ndarray:
-    """The terms whose presence goes with the label most, by the chi-squared statistic."""
+    """The terms whose presence goes with the label, by the chi-squared test corrected for the number of terms."""
     size, total, toxic = 1 << settings.hash_bits, max(len(labels), 1), labels.sum()
     flat = np.concatenate([*documents, np.empty(0, np.int64)]).astype(np.int64)
     seen = np.bincount(flat, minlength=size)
     with_label = np.bincount(flat, np.repeat(labels, [len(d) for d in documents]), size)
     expected = seen * toxic / total
     spread = expected * (1 - toxic / total) * (1 - seen / total)
-    statistic = np.where((seen >= settings.least_documents) & (spread > 0), (with_label - expected) ** 2, 0)
-    statistic /= np.where(spread > 0, spread, 1)
-    best = np.argsort(-statistic, kind="stable")[: settings.terms]
-    return np.sort(best[statistic[best] > 0])
+    statistic = np.where(spread > 0, (with_label - expected) ** 2, 0) / np.where(spread > 0, spread, 1)
+    tests = max(np.count_nonzero(seen), 1)
+    return np.flatnonzero(statistic > NormalDist().inv_cdf(1 - settings.false_terms / tests / 2) ** 2)
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray, settings: Settings) -> FactorizationMachine:

@@ -10,6 +10,7 @@ from niaga.llm.decontamination import contained_passages, without_passages
 from niaga.llm.licences import evaluate, scan
 from niaga.llm.simhash import near_duplicate_groups, one_per_group, trie_groups
 from niaga.llm.warc import archive_pages, read_archives
+from pyspark.sql import functions as F
 
 
 def test_trie_groups_equal_brute_force():
@@ -67,6 +68,25 @@ def test_toxicity_is_learned_from_pairs(spark):
     assert len(held) > 400 and sum(a == b for a, b in held) / len(held) > 0.97
 
 
+def test_toxicity_of_odd_rows(spark, odd_documents):
+    # Invented words; "grum" marks the toxic texts.
+    texts = [(i, f"word{i % 7} grum" if i % 2 else f"word{i % 7} mild") for i in range(200)]
+    learned = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(learned, labels)
+    assert model.score([""])[0] == model.score(["never seen"])[0]
+    rows = [(1, None), (2, ""), (3, "grum " * 300_000), (4, "a grum"), (4, "a grum"), (None, "mild")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("own"))
+    # One row a partition: a text without any known term is also scored alone.
+    kept = toxicity.with_toxicity(docs.repartition(6), model, name="toxicity").collect()
+    by_text = {r.text: r.toxicity for r in kept}
+    assert len(kept) == 6 and by_text[None] == by_text[""] and by_text["a grum"] == by_text["grum " * 300_000]
+    assert by_text["a grum"] > 0.5 > by_text["mild"]
+    assert toxicity.toxicity_scores(docs.limit(0), labels.limit(0)).count() == 0
+    unlabelled = toxicity.without_toxic(odd_documents, labels.limit(0))
+    assert unlabelled.columns == odd_documents.columns and unlabelled.count() == odd_documents.count()
+
+
 def test_archives_give_pages_back(spark):
     page = "<p>é</p>" * 50
     rows = [(3, "http://a/", page), (1, None, page), (2, "u\r\nx", "short"), (4, "u", "short"), (5, "u", None), (None, "u", page)]
