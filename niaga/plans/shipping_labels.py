@@ -19,13 +19,19 @@ differing only in an unprinted detail (a raw note, a three-valued flag,
 the destination code) stay separate rows.
 
 An order's own fields (address, note, store profile, totals) are derived once
-per order and summed up in a digest. Lines are grouped and numbered by that
-digest and get the printed fields afterwards, so long texts do not travel with
-every line.
+per order and join its lines after these are rolled up and numbered, so long
+texts do not travel with every line. Nearly every order has its short number to
+itself. Its lines are rolled up, numbered and printed in one place, dealt out
+by order id. Orders that share a short number may agree on all their fields,
+and are numbered together. Their lines are grouped and numbered by a digest of
+these fields.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +99,9 @@ BUNDLE_LINE_KEYS = [
     "item_id", "is_bundle",
 ]
 
+# Up to so many orders whose lines are numbered with those of others are sent to every task: some 30 MB.
+MAX_SENT_ORDERS = 200_000
+
 
 def _ordered(cols: list[str]) -> list:
     return [F.col(c).asc_nulls_last() for c in cols]
@@ -114,8 +123,13 @@ def _label_orders(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
     # The batch is the set of orders with an overlay: one inner join both
     # restricts the headers to it and attaches the overlay.
     header = t.salesorder_header.drop("customer_name").join(ov, "salesorder_id")
-    contacts = t.contact.select(
-        F.col("contact_id").alias("_cid"), "is_dropshipper", "contact_name",
+    # Contacts are looked up by ids alone and come back by order id, so the
+    # headers, with all their texts, are dealt out only once.
+    contact_ids = t.salesorder_header.select("salesorder_id", "contact_id").join(
+        ov.select("salesorder_id"), "salesorder_id", "left_semi"
+    )
+    contacts = contact_ids.distinct().join(t.contact, "contact_id").select(
+        F.col("salesorder_id").alias("_oid"), F.col("contact_id").alias("_cid"), "is_dropshipper", "contact_name",
         "s_address", "s_area", "s_city", "s_province", "s_post_code",
     )
     stores = t.store.select(
@@ -126,7 +140,9 @@ def _label_orders(t: Tables, overlay: DataFrame, logo_field: str) -> DataFrame:
         text.store_address(F.col("address"), F.col("setting")).alias("store_address"),
         text.first_logo(F.col("logo")).alias("store_logo_raw"),
     )
-    with_contact = header.join(contacts, header["contact_id"] == contacts["_cid"], "left").select(
+    # Written as a range, the contact's id is no key by which headers would be dealt out anew.
+    same_contact = header["contact_id"].between(contacts["_cid"], contacts["_cid"])
+    with_contact = header.join(contacts, (header["salesorder_id"] == contacts["_oid"]) & same_contact, "left").select(
         "*",
         F.coalesce("shipping_address", "s_address").alias("street"),
         F.coalesce("shipping_area", "s_area").alias("area"),
@@ -201,8 +217,16 @@ def _keyed_orders(orders: DataFrame, keys: list[str], printed: dict[str, Column]
     ).checkpoint()
 
 
-def _batch_lines(t: Tables, orders: DataFrame) -> DataFrame:
-    """Order lines of the batch whose item exists, with their order's key and what they print of their own."""
+def _batch_lines(
+    t: Tables, orders: DataFrame, picks: DataFrame | None = None, components: DataFrame | None = None
+) -> DataFrame:
+    """Lines of ``orders`` whose item exists, with the orders' columns and what the lines print of their own.
+
+    With ``picks``, a line comes once per picklist of its own. ``components``
+    adds its columns by item. Items join last because their texts are most of a
+    line. The lines are dealt out by order id, so that rolling up, numbering and
+    joins with the order's fields need not move them again.
+    """
     detail = t.salesorder_detail.select(
         "salesorder_detail_id", "salesorder_id", "item_id", "qty_in_base", "shipper", "tracking_no", "ticket_no"
     )
@@ -212,12 +236,16 @@ def _batch_lines(t: Tables, orders: DataFrame) -> DataFrame:
         F.coalesce("package_weight", "group_package_weight").alias("unit_weight"),
         text.variant_label(F.col("variation_values")).alias("variant"),
     )
-    short = orders.select("salesorder_id", "order_no", "order_key", "tracking_number")
+    if components is not None:
+        items = items.join(components, "item_id", "left")
+    lines = detail.join(orders, "salesorder_id")
+    if picks is not None:
+        lines = lines.join(picks, "salesorder_detail_id", "left")
     return (
-        detail.join(short, "salesorder_id")
-        .join(items, "item_id")
+        lines.join(items, "item_id")
         .withColumn("berat", F.col("unit_weight") * F.col("qty_in_base"))
         .drop("unit_weight")
+        .repartition("salesorder_id")
     )
 
 
@@ -263,13 +291,83 @@ def _with_printed(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders.drop("salesorder_id", "tracking_number").dropDuplicates(["order_key"]), "order_key")
 
 
+def _marked_batch(t: Tables, overlay: DataFrame) -> DataFrame:
+    """The batch's overlays; ``shared`` marks orders whose lines may have to be merged or numbered with others.
+
+    These are orders with the short number or the id of another order, and
+    those whose contact or store is listed twice.
+    """
+    checkpoint_root(overlay.sparkSession)
+    number = F.coalesce(text.order_number(F.col("salesorder_no")), F.lit(""))
+    headers = t.salesorder_header.select("salesorder_id", number.alias("order_no"), "contact_id", "store_id")
+    listed = {"order_no": headers, "salesorder_id": headers, "contact_id": t.contact, "store_id": t.store}
+    repeated = {key: rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1") for key, rows in listed.items()}
+    found = [headers.join(rows, key, "left_semi").select("salesorder_id") for key, rows in repeated.items()]
+    shared = reduce(DataFrame.union, found).distinct().withColumn("shared", F.lit(True))
+    return overlay.drop("request_id", "requested_at").join(shared, "salesorder_id", "left").withColumn(
+        "shared", F.coalesce("shared", F.lit(False))
+    ).checkpoint()
+
+
+def _rolled_up(lines: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    return lines.groupBy(*keys).agg(F.sum("qty_in_base").alias("qty_in_base"), F.sum("berat").alias("berat"), *more)
+
+
+def _printed_lines(
+    t: Tables,
+    overlay: DataFrame,
+    fields: Callable[[DataFrame], DataFrame],
+    printed: dict[str, Column],
+    lines: Callable[[DataFrame, Callable[[DataFrame], DataFrame]], DataFrame],
+    order_keys: list[str],
+    line_keys: list[str],
+    *more: Column,
+) -> DataFrame:
+    """Rolled-up and numbered lines of the batch with the printed fields of their orders.
+
+    ``fields`` gives the orders of a batch and ``lines`` the lines of given
+    orders; its second argument marks tables that are small if these orders are
+    few. ``more`` are further aggregates of the lines that are rolled up.
+    """
+    batch = _marked_batch(t, overlay)
+    alone, shared = batch.where(~F.col("shared")), batch.where("shared")
+    numbers = t.salesorder_header.select("salesorder_id", "tracking_number")
+    own_lines = lines(numbers.join(alone.select("salesorder_id"), "salesorder_id"), lambda df: df)
+    rolled = _rolled_up(own_lines, ["salesorder_id", *line_keys], *more)
+    in_order = Window.partitionBy("salesorder_id").orderBy(*_ordered(line_keys))
+    numbered = rolled.withColumns({
+        "row_number": F.row_number().over(in_order),
+        "first_of_item": (F.row_number().over(in_order) == 1)
+        | ~F.col("item_code").eqNullSafe(F.lag("item_code").over(in_order)),
+    })
+    orders = fields(alone).select("salesorder_id", "order_no", *[value.alias(name) for name, value in printed.items()])
+    out = numbered.join(orders, "salesorder_id").drop("salesorder_id")
+
+    n_shared = shared.count()
+    if not n_shared:
+        return out
+    sent = F.broadcast if n_shared <= MAX_SENT_ORDERS else lambda df: df
+    orders = _keyed_orders(fields(sent(shared)), order_keys, printed)
+    short = sent(orders.select("salesorder_id", "order_no", "order_key", "tracking_number"))
+    rolled = _rolled_up(lines(short, sent), ["order_no", "order_key", *line_keys], *more)
+    return out.unionByName(_with_printed(_numbered(rolled, line_keys), orders).drop("order_key"))
+
+
 def standard_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     """Standard label lines (one per rolled-up line and picklist), numbered and sorted."""
-    fields = _label_orders(t, overlay, "logo_delivery").withColumns({
-        "district_code": F.coalesce(F.col("district_cd"), F.lit("")),
-        "total": label_total(STANDARD),
-        "dropshipper": F.col("dropshipper_raw"),
-    }).withColumn("total_amount_mp", label_marketplace_amount(STANDARD))
+
+    def fields(batch: DataFrame) -> DataFrame:
+        return _label_orders(t, batch, "logo_delivery").withColumns({
+            "district_code": F.coalesce(F.col("district_cd"), F.lit("")),
+            "total": label_total(STANDARD),
+            "dropshipper": F.col("dropshipper_raw"),
+        }).withColumn("total_amount_mp", label_marketplace_amount(STANDARD))
+
+    def lines(orders: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        in_batch = t.salesorder_detail.join(orders, "salesorder_id", "left_semi").select("salesorder_detail_id")
+        picks = line_picks(t.picklist_detail.join(sent(in_batch), "salesorder_detail_id", "left_semi"))
+        return _batch_lines(t, orders, picks).withColumn("tracking", F.coalesce("tracking_no", "ticket_no"))
+
     own = {"row_number", "qty_in_base", "berat", "order_no", *STANDARD_LINE_KEYS}
     formatted = {
         "note": text.clean_note(F.col("note_raw")),
@@ -277,14 +375,7 @@ def standard_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
         "is_cod_check": F.when(F.col("cod_check_raw"), F.lit("Yes")).otherwise(F.lit("No")),
     }
     printed = {c: formatted.get(c, F.col(c)) for c in STANDARD_COLUMNS if c not in own}
-    orders = _keyed_orders(fields, STANDARD_ORDER_KEYS, printed)
-    lines = _batch_lines(t, orders).withColumn("tracking", F.coalesce("tracking_no", "ticket_no"))
-    in_batch = t.salesorder_detail.join(orders, "salesorder_id", "left_semi").select("salesorder_detail_id")
-    picks = line_picks(t.picklist_detail.join(in_batch, "salesorder_detail_id", "left_semi"))
-    rolled = lines.join(picks, "salesorder_detail_id", "left").groupBy("order_no", "order_key", *STANDARD_LINE_KEYS).agg(
-        F.sum("qty_in_base").alias("qty_in_base"), F.sum("berat").alias("berat")
-    )
-    out = _with_printed(_numbered(rolled, STANDARD_LINE_KEYS), orders)
+    out = _printed_lines(t, overlay, fields, printed, lines, STANDARD_ORDER_KEYS, STANDARD_LINE_KEYS)
     return out.select(*STANDARD_COLUMNS).orderBy(F.col("order_no").asc_nulls_last(), "row_number")
 
 
@@ -292,14 +383,32 @@ def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     """Bundle label lines: rolled up per picklist of the order, numbered, expanded by components."""
     headers = picklist_headers(t.picklist_detail)
     picked_dates = headers.select(F.col("picklist_id").alias("picked_in"), F.col("picklist_created_date").alias("pick_date"))
-    fields = (
-        _label_orders(t, overlay, "logo_dropoff")
-        .join(picked_dates, "picked_in", "left")
-        .withColumns({
+    by_code = Window.partitionBy("item_id").orderBy(*_ordered(["item_code_bundle", "qty"]))
+    component = F.struct(
+        "item_code_bundle", "item_name_bundle", "variant_bundle", F.col("qty").alias("comp_qty"), "first_component"
+    )
+    comps = bundle_components(t.item).withColumn("first_component", F.row_number().over(by_code) == 1).groupBy("item_id").agg(
+        F.collect_list(component).alias("parts")
+    )
+
+    def fields(batch: DataFrame) -> DataFrame:
+        return _label_orders(t, batch, "logo_dropoff").join(picked_dates, "picked_in", "left").withColumns({
             "district_code": F.coalesce(F.col("district_cd"), F.col("overlay_district")),
             "total": label_total(BUNDLE),
         })
-    )
+
+    def lines(orders: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        in_batch = t.salesorder_detail.select("salesorder_detail_id")
+        picks = t.picklist_detail.join(orders, "salesorder_id", "left_semi").join(in_batch, "salesorder_detail_id", "left_semi")
+        per_order = picks.select("salesorder_id", "picklist_id").distinct()
+        per_order = per_order.join(headers.select("picklist_id", "picklist_no"), "picklist_id", "left").drop("picklist_id")
+        found = _batch_lines(t, orders, components=comps).withColumns({
+            "tracking": F.coalesce("tracking_number", "tracking_no", "ticket_no"),
+            "line_qty": F.col("qty_in_base"),
+            "line_weight": F.col("berat"),
+        })
+        return found.join(per_order, "salesorder_id", "left")
+
     own = {
         "row_number", "qty_in_base", "berat", "order_no", "qty_in_base_master", "berat_master", "item_code_bundle",
         "item_name_bundle", "variant_bundle", "qty_bundle", "sum_qty", *BUNDLE_LINE_KEYS,
@@ -313,27 +422,10 @@ def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
         "total_amount_mp": label_marketplace_amount(BUNDLE),
     }
     printed = {c: formatted.get(c, F.col(c)) for c in BUNDLE_COLUMNS if c not in own}
-    orders = _keyed_orders(fields, BUNDLE_ORDER_KEYS, printed)
-    in_batch = t.salesorder_detail.select("salesorder_detail_id")
-    picks = t.picklist_detail.join(orders, "salesorder_id", "left_semi").join(in_batch, "salesorder_detail_id", "left_semi")
-    per_order = picks.select("salesorder_id", "picklist_id").distinct()
-    per_order = per_order.join(headers.select("picklist_id", "picklist_no"), "picklist_id", "left").drop("picklist_id")
-    lines = _batch_lines(t, orders).withColumns({
-        "tracking": F.coalesce("tracking_number", "tracking_no", "ticket_no"),
-        "line_qty": F.col("qty_in_base"),
-        "line_weight": F.col("berat"),
-    })
-    rolled = lines.join(per_order, "salesorder_id", "left").groupBy("order_no", "order_key", *BUNDLE_LINE_KEYS).agg(
-        F.sum("qty_in_base").alias("qty_in_base"), F.sum("berat").alias("berat")
-    )
-    by_code = Window.partitionBy("item_id").orderBy(*_ordered(["item_code_bundle", "qty"]))
-    comps = bundle_components(t.item).select(
-        "item_id", "item_code_bundle", "item_name_bundle", "variant_bundle", F.col("qty").alias("comp_qty"),
-        (F.row_number().over(by_code) == 1).alias("first_component"),
-    )
-    expanded = _numbered(rolled, BUNDLE_LINE_KEYS).join(comps, "item_id", "left")
+    parts = F.any_value("parts").alias("parts")
+    numbered = _printed_lines(t, overlay, fields, printed, lines, BUNDLE_ORDER_KEYS, BUNDLE_LINE_KEYS, parts)
     is_first = F.col("first_of_item") & F.coalesce("first_component", F.lit(True))
-    out = _with_printed(expanded, orders).select(
+    out = numbered.select("*", F.inline_outer("parts")).select(
         "*",
         F.when(is_first, F.col("qty_in_base")).alias("qty_in_base_master"),
         F.when(is_first, F.col("berat")).alias("berat_master"),
@@ -347,7 +439,6 @@ def bundle_label_lines(t: Tables, overlay: DataFrame) -> DataFrame:
     )
 
 
-
 def _overlay(t: Tables, order_ids, overlay: DataFrame | None) -> DataFrame:
     """The batch with its overlay; given orders that have none keep NULL overlay fields."""
     overlay = label_overlay_latest(t.label_request) if overlay is None else overlay

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import os
 from decimal import Decimal
+from pathlib import Path
 
 from builders import tables, ts
 from niaga.plans.shipping_labels import bundle_shipping_labels, shipping_labels
+from niaga.session import checkpoint_root
 from niaga.sources.tables import Tables
 
 
@@ -141,3 +143,22 @@ def test_lines_of_orders_that_share_a_number_are_numbered_together(spark):
         assert all(len(r["note"]) == r["total"] for r in rows)
     masters = [r["row_number"] for r in shared if r["qty_in_base_master"] is not None]
     assert masters == [1, 151, 301]
+
+
+def _checkpoint_files(spark):
+    checkpoint_root(spark)
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    return {p for p in root.rglob("*") if p.is_file()}
+
+
+def test_notes_of_orders_are_not_written_aside(spark):
+    # A long note made up for the test.
+    note = os.urandom(200_000).hex()
+    t = _one_order(spark, [_line(1, 2)])
+    t.frames["salesorder_header"] = tables(spark, salesorder_header=[
+        dict(salesorder_id=1, salesorder_no="SP-77", source=1, store_id=1, transaction_date=ts("2025-05-01 10:00"), note=note)
+    ]).salesorder_header
+    before = _checkpoint_files(spark)
+    for labels in (shipping_labels(t, order_ids=[1]), bundle_shipping_labels(t, order_ids=[1])):
+        assert [r["note"] for r in labels.collect()] == [note]
+        assert sum(p.stat().st_size for p in _checkpoint_files(spark) - before) < len(note) / 2
