@@ -162,3 +162,14 @@ def test_notes_of_orders_are_not_written_aside(spark):
     for labels in (shipping_labels(t, order_ids=[1]), bundle_shipping_labels(t, order_ids=[1])):
         assert [r["note"] for r in labels.collect()] == [note]
         assert sum(p.stat().st_size for p in _checkpoint_files(spark) - before) < len(note) / 2
+
+
+def test_lines_of_requested_orders_are_not_written_aside(spark):
+    # A long item name made up for the test.
+    name = os.urandom(200_000).hex()
+    t = _one_order(spark, [_line(1, 2)])
+    t.frames["item"] = tables(spark, item=[dict(item_id=10, item_group_id=1, item_code="SKU-1", item_name=name)]).item
+    before = _checkpoint_files(spark)
+    labels = shipping_labels(t)
+    assert [r["item_name"] for r in labels.collect()] == [name]
+    assert sum(p.stat().st_size for p in _checkpoint_files(spark) - before) < len(name) / 2
